@@ -7,3 +7,12 @@ Structured Streaming.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run on executors (Arrow-batched folds, user
+# functions, streaming state) are shipped by value, so executors do not need
+# the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

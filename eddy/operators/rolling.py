@@ -245,6 +245,71 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]
     return cond
 
 
+def assign_blocks(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    split: str,
+    max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+):
+    """Find hot keys and number the blocks their rows fall into.
+
+    Returns ``None`` when no key has more than ``max_rows_per_task`` rows.
+    Otherwise returns ``(frame, n_blocks)``: ``frame`` is ``df`` with ``__b``
+    (the block number; 0 for keys that are not hot) and ``__w`` (the block
+    width, NULL for keys that are not hot), and ``n_blocks`` bounds the number
+    of blocks of hot keys, or is ``None`` when that bound is not known on the
+    driver. A key is hot when it has more rows than ``max_rows_per_task``; the
+    table of hot keys therefore has at most ``rows / max_rows_per_task`` rows
+    and is broadcast when it has at most ``max_broadcast_rows``.
+    """
+    stats = (
+        df.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("__n"),
+            F.min(split).cast("long").alias("__lo"),
+            F.max(split).cast("long").alias("__hi"),
+        )
+        .where(F.col("__n") > max_rows_per_task)
+    )
+    hot_rows = stats.limit(max_broadcast_rows + 1).collect()
+    if not hot_rows:
+        return None
+    # Width of a block in units of the split column, per hot key: aim at
+    # max_rows_per_task rows per block, and never wider than that many
+    # distinct split values.
+    width_expr = F.greatest(
+        F.lit(1).cast("long"),
+        F.least(
+            F.lit(max_rows_per_task).cast("long"),
+            F.floor((F.col("__hi") - F.col("__lo") + 1) * F.lit(float(max_rows_per_task)) / F.col("__n")).cast(
+                "long"
+            ),
+        ),
+    )
+    hot_keys = [f"__hk{i}" for i in range(len(keys))]
+    if len(hot_rows) <= max_broadcast_rows:
+        small = df.sparkSession.createDataFrame(hot_rows, stats.schema)
+        hot = F.broadcast(
+            small.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_keys)], "__lo", width_expr.alias("__w"))
+        )
+        n_blocks = 0
+        for r in hot_rows:
+            w_ = max(1, min(max_rows_per_task, ((r["__hi"] - r["__lo"] + 1) * max_rows_per_task) // r["__n"]))
+            n_blocks += (r["__hi"] - r["__lo"]) // w_ + 2
+    else:
+        hot = stats.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_keys)], "__lo", width_expr.alias("__w"))
+        n_blocks = None
+    joined = df.join(hot, _null_safe_on(df, hot, list(zip(keys, hot_keys))), "left").drop(*hot_keys)
+    block = (
+        F.when(F.col("__w").isNull(), F.lit(0).cast("long"))
+        .when(F.col(split).isNull(), F.lit(_LONG_MAX))
+        .otherwise(F.expr(f"(`{split}` - __lo) div __w"))
+    )
+    return joined.withColumn("__b", block).drop("__lo"), n_blocks
+
+
 def rolling(
     df: DataFrame,
     key,
@@ -282,16 +347,7 @@ def rolling(
 
     lifted = df.select("*", *[c.lift.alias(col) for _, col, c in comps])
 
-    stats = (
-        df.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("__n"),
-            F.min(split).cast("long").alias("__lo"),
-            F.max(split).cast("long").alias("__hi"),
-        )
-        .where(F.col("__n") > max_rows_per_task)
-    )
-    hot_rows = stats.limit(max_broadcast_rows + 1).collect()
+    plan = assign_blocks(lifted, keys, order, split, max_rows_per_task, max_broadcast_rows)
 
     def finish(frame: DataFrame, state_col) -> DataFrame:
         out = frame
@@ -300,7 +356,7 @@ def rolling(
         helper = [c for c in out.columns if c.startswith("__")]
         return out.drop(*helper)
 
-    if not hot_rows:
+    if plan is None:
         w = Window.partitionBy(*keys).orderBy(*sort_columns(order)).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
@@ -309,39 +365,7 @@ def rolling(
         )
         return finish(windowed, lambda n, s: F.col(f"__r__s_{n}_{s}"))
 
-    # Width of a block in units of the split column, per hot key: aim at
-    # max_rows_per_task rows per block, and never wider than that many
-    # distinct split values.
-    width_expr = F.greatest(
-        F.lit(1).cast("long"),
-        F.least(
-            F.lit(max_rows_per_task).cast("long"),
-            F.floor((F.col("__hi") - F.col("__lo") + 1) * F.lit(float(max_rows_per_task)) / F.col("__n")).cast(
-                "long"
-            ),
-        ),
-    )
-    hot_keys = [f"__hk{i}" for i in range(len(keys))]
-    if len(hot_rows) <= max_broadcast_rows:
-        small = df.sparkSession.createDataFrame(hot_rows, stats.schema)
-        hot = F.broadcast(
-            small.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_keys)], "__lo", width_expr.alias("__w"))
-        )
-        n_blocks = 0
-        for r in hot_rows:
-            w_ = max(1, min(max_rows_per_task, ((r["__hi"] - r["__lo"] + 1) * max_rows_per_task) // r["__n"]))
-            n_blocks += (r["__hi"] - r["__lo"]) // w_ + 2
-    else:
-        hot = stats.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_keys)], "__lo", width_expr.alias("__w"))
-        n_blocks = None
-
-    joined = lifted.join(hot, _null_safe_on(lifted, hot, list(zip(keys, hot_keys))), "left").drop(*hot_keys)
-    block = (
-        F.when(F.col("__w").isNull(), F.lit(0).cast("long"))
-        .when(F.col(split).isNull(), F.lit(_LONG_MAX))
-        .otherwise(F.expr(f"(`{split}` - __lo) div __w"))
-    )
-    blocked = joined.withColumn("__b", block)
+    blocked, n_blocks = plan
     block_keys = keys + order[:split_idx] + ["__b"]
 
     w = Window.partitionBy(*block_keys).orderBy(*sort_columns(order)).rowsBetween(
