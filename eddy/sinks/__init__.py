@@ -1 +1 @@
-"""sinks"""
+"""Sinks: text lines, labelled outputs and tag-partitioned folders."""
