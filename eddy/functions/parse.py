@@ -36,73 +36,116 @@ def parse_int(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
 
 
+def trim_edges(text: Column) -> Column:
+    """Remove characters up to U+0020 from both ends."""
+    return F.regexp_replace(text, EDGE_CONTROL_PATTERN, "")
+
+
+def parse_trimmed_double(trimmed: Column) -> Column:
+    """DOUBLE from a decimal number, ``NaN`` or ``Infinity`` (optionally signed), else NULL."""
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
+
+
 def parse_double(text: Column) -> Column:
-    """DOUBLE from a trimmed decimal number, ``NaN`` or ``Infinity`` (optionally signed), else NULL.
+    """DOUBLE from a number after trimming characters up to U+0020 from both ends, else NULL."""
+    return parse_trimmed_double(trim_edges(text))
 
-    Characters up to U+0020 are trimmed from both ends first.
-    """
-    t = F.regexp_replace(text, EDGE_CONTROL_PATTERN, "")
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+# Parsing runs as a chain of projections that refer to earlier results by
+# name. Spark keeps such projections apart when merging them would evaluate
+# an expensive expression (a split or a pattern match) more than once per row.
 
 
-def parse_reading_fields(line) -> dict[str, Column]:
-    """``id``, ``timestamp``, ``temperature`` and ``reason`` for a sensor line.
+def parse_readings(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``ok, id, timestamp, temperature, reason`` for each sensor line.
 
     Fields: 1 is the id verbatim (may be empty), 2 an integer timestamp, 3 a
     number; further fields are ignored. ``reason`` is NULL for a good line,
-    else ``fields`` (fewer than three), ``timestamp`` or ``temperature``.
+    else ``fields`` (fewer than three), ``timestamp`` or ``temperature``; the
+    typed columns are NULL for a bad line.
     """
-    fields = split_fields(line, ",")
-    n = F.size(fields)
-    ts = parse_long(_field(fields, 2))
-    temp = parse_double(_field(fields, 3))
-    reason = (
-        F.when(fields.isNull() | (n < 3), F.lit("fields"))
-        .when(ts.isNull(), F.lit("timestamp"))
-        .when(temp.isNull(), F.lit("temperature"))
+    split = df.select(*keep, split_fields(line, ",").alias("__f"))
+    fields = split.select(
+        *keep,
+        F.size("__f").alias("__n"),
+        _field(F.col("__f"), 1).alias("__id"),
+        _field(F.col("__f"), 2).alias("__ts_text"),
+        trim_edges(_field(F.col("__f"), 3)).alias("__t_text"),
+    )
+    typed = fields.select(
+        *keep,
+        "__n",
+        "__id",
+        parse_long(F.col("__ts_text")).alias("__ts"),
+        parse_trimmed_double(F.col("__t_text")).alias("__t"),
+    )
+    reasoned = typed.select(
+        *keep,
+        "__id",
+        "__ts",
+        "__t",
+        F.when(F.col("__n").isNull() | (F.col("__n") < 3), F.lit("fields"))
+        .when(F.col("__ts").isNull(), F.lit("timestamp"))
+        .when(F.col("__t").isNull(), F.lit("temperature"))
+        .alias("reason"),
+    )
+    ok = F.col("reason").isNull()
+    return reasoned.select(
+        *keep,
+        ok.alias("ok"),
+        F.when(ok, F.col("__id")).alias("id"),
+        F.when(ok, F.col("__ts")).alias("timestamp"),
+        F.when(ok, F.col("__t")).alias("temperature"),
+        "reason",
     )
-    ok = reason.isNull()
-    return {
-        "ok": ok,
-        "id": F.when(ok, _field(fields, 1)),
-        "timestamp": F.when(ok, ts),
-        "temperature": F.when(ok, temp),
-        "reason": reason,
-    }
 
 
-def parse_student_fields(line) -> dict[str, Column]:
-    """``id, name, age, phone, address`` and ``reason`` for a student line.
+def parse_students(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``ok, id, name, age, phone, address, reason`` for each student line.
 
     Needs five fields with an integer age in field 3; strings are verbatim.
-    ``reason`` is ``fields`` or ``age`` for a bad line.
+    ``reason`` is ``fields`` or ``age`` for a bad line, whose record columns
+    are NULL.
+    """
+    split = df.select(*keep, split_fields(line, ",").alias("__f"))
+    f = F.col("__f")
+    fields = split.select(
+        *keep,
+        F.size(f).alias("__n"),
+        *[_field(f, i).alias(f"__{i}") for i in (1, 2, 4, 5)],
+        parse_int(_field(f, 3)).alias("__age"),
+    )
+    reasoned = fields.select(
+        *keep,
+        "__1",
+        "__2",
+        "__4",
+        "__5",
+        "__age",
+        F.when(F.col("__n").isNull() | (F.col("__n") < 5), F.lit("fields"))
+        .when(F.col("__age").isNull(), F.lit("age"))
+        .alias("reason"),
+    )
+    ok = F.col("reason").isNull()
+    return reasoned.select(
+        *keep,
+        ok.alias("ok"),
+        F.when(ok, F.col("__1")).alias("id"),
+        F.when(ok, F.col("__2")).alias("name"),
+        F.when(ok, F.col("__age")).alias("age"),
+        F.when(ok, F.col("__4")).alias("phone"),
+        F.when(ok, F.col("__5")).alias("address"),
+        "reason",
+    )
+
+
+def keep_where(df: DataFrame, cond: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` where ``cond`` is true, with ``columns``, computed after the parse.
+
+    A plain ``where`` on a parsed flag is pushed below the parsing
+    projections with the parse expressions substituted into it, so every line
+    would be parsed twice. Inlining a zero- or one-element array keeps the
+    parse in one projection that is evaluated once per line.
     """
-    fields = split_fields(line, ",")
-    n = F.size(fields)
-    age = parse_int(_field(fields, 3))
-    reason = F.when(fields.isNull() | (n < 5), F.lit("fields")).when(age.isNull(), F.lit("age"))
-    ok = reason.isNull()
-    return {
-        "ok": ok,
-        "id": F.when(ok, _field(fields, 1)),
-        "name": F.when(ok, _field(fields, 2)),
-        "age": F.when(ok, age),
-        "phone": F.when(ok, _field(fields, 4)),
-        "address": F.when(ok, _field(fields, 5)),
-        "reason": reason,
-    }
-
-
-def with_parsed(df: DataFrame, parsed: dict[str, Column], keep: list[str]) -> DataFrame:
-    """``keep`` columns plus the parsed columns (``ok`` and ``reason`` included)."""
-    return df.select(*keep, *[c.alias(n) for n, c in parsed.items()])
-
-
-def accepted(parsed_df: DataFrame, columns: list[str]) -> DataFrame:
-    """The good lines of a parsed frame, with the given columns."""
-    return parsed_df.where(F.col("ok")).select(*columns)
-
-
-def rejected(parsed_df: DataFrame, columns: list[str]) -> DataFrame:
-    """The bad lines of a parsed frame, with the given columns and the reason."""
-    return parsed_df.where(~F.col("ok")).select(*columns, "reason")
+    packed = F.when(cond, F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.inline(packed))

@@ -74,9 +74,10 @@ def connect_map(df: DataFrame, tag_col: str, mappers: dict[str, dict[str, Column
 
     ``mappers`` gives, per tag, the output columns for that branch's rows as
     ``{name: column}``; every branch must produce the same names (use a NULL
-    literal where a branch has no value). Rows whose tag has no mapper are
-    dropped. Branches are neither matched nor joined: each row maps on its
-    own, so this is one projection rather than a union of two scans.
+    literal where a branch has no value). Every tag must have a mapper: a row
+    with another tag maps to NULLs. Branches are neither matched nor joined:
+    each row maps on its own, so this is one projection rather than a union
+    of two scans.
     """
     tags = list(mappers)
     names = list(mappers[tags[0]])
@@ -89,7 +90,7 @@ def connect_map(df: DataFrame, tag_col: str, mappers: dict[str, dict[str, Column
             hit = F.col(tag_col) == F.lit(t)
             e = F.when(hit, mappers[t][name]) if e is None else e.when(hit, mappers[t][name])
         exprs.append(e.alias(name))
-    return df.where(F.col(tag_col).isin(tags)).select(*exprs)
+    return df.select(*exprs)
 
 
 def connect(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.functions.parse import parse_reading_fields
+from eddy.functions.parse import keep_where, parse_readings
 from eddy.functions.text import labelled
 from eddy.operators.rolling import rolling_latest_max
 from eddy.session import read_table
@@ -34,17 +34,17 @@ def decoded_readings(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
     the bytes were valid UTF-8 before replacement.
     """
     decoded = decode_messages(messages, topic)
-    parsed = parse_reading_fields("value")
-    reason = F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(parsed["reason"])
-    ok = reason.isNull()
-    return decoded.select(
+    keep = ["partition", "offset", "key", "value", "value_valid"]
+    parsed = parse_readings(decoded, "value", keep)
+    reason = F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.col("reason"))
+    return parsed.select(
         "partition",
         "offset",
         "key",
-        ok.alias("ok"),
-        F.when(ok, parsed["id"]).alias("id"),
-        F.when(ok, parsed["timestamp"]).alias("timestamp"),
-        F.when(ok, parsed["temperature"]).alias("temperature"),
+        "ok",
+        "id",
+        "timestamp",
+        "temperature",
         reason.alias("reason"),
         "value_valid",
         "value",
@@ -53,12 +53,12 @@ def decoded_readings(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
 
 def readings_of(decoded: DataFrame) -> DataFrame:
     """The main output: one typed reading per parsed message."""
-    return decoded.where(F.col("ok")).select(*READING_OUT)
+    return keep_where(decoded, F.col("ok"), READING_OUT)
 
 
 def rejects_of(decoded: DataFrame) -> DataFrame:
     """The side output: messages set aside, with partition, offset, reason and raw value."""
-    return decoded.where(~F.col("ok")).select("partition", "offset", "reason", "value_valid", "value")
+    return keep_where(decoded, ~F.col("ok"), ["partition", "offset", "reason", "value_valid", "value"])
 
 
 def decode_kafka_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +76,8 @@ def latest_max_by_key(decoded: DataFrame) -> DataFrame:
 
     Order within a key is (partition, offset); hot keys are split on offset.
     """
-    keyed = decoded.where(F.col("ok") & F.col("key").isNotNull()).select(
-        "partition", "offset", "key", "timestamp", "temperature"
+    keyed = keep_where(
+        decoded, F.col("ok") & F.col("key").isNotNull(), ["partition", "offset", "key", "timestamp", "temperature"]
     )
     return rolling_latest_max(keyed, "key", ["partition", "offset"], "temperature", split_on="offset")
 

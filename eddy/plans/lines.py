@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.functions.parse import parse_reading_fields, parse_student_fields, with_parsed
+from eddy.functions.parse import keep_where
+from eddy.functions.parse import parse_readings as parse_reading_lines
+from eddy.functions.parse import parse_students as parse_student_lines
 from eddy.functions.text import contains_literal, explode_positions, replace_literal, split_fields
 from eddy.operators.rolling import rolling_latest_max
 from eddy.operators.routing import above, split_by_filter
@@ -99,12 +101,12 @@ STUDENT_OUT = ["path", "line_no", "id", "name", "age", "phone", "address"]
 
 def parsed_readings(df: DataFrame) -> DataFrame:
     """``path, line_no, ok, id, timestamp, temperature, reason`` for every line."""
-    return with_parsed(df, parse_reading_fields("value"), LINE_KEYS)
+    return parse_reading_lines(df, "value", LINE_KEYS)
 
 
 def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor lines that parse, as typed readings; other lines give no row."""
-    return parsed_readings(sensor_log(spark, folder)).where(F.col("ok")).select(*READING_OUT)
+    return keep_where(parsed_readings(sensor_log(spark, folder)), F.col("ok"), READING_OUT)
 
 
 def parse_readings_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,12 +115,12 @@ def parse_readings_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_students(df: DataFrame) -> DataFrame:
-    return with_parsed(df, parse_student_fields("value"), LINE_KEYS)
+    return parse_student_lines(df, "value", LINE_KEYS)
 
 
 def parse_students(spark: SparkSession, folder: str) -> DataFrame:
     """Student lines that parse, as records; other lines give no row."""
-    return parsed_students(student_lines(spark, folder)).where(F.col("ok")).select(*STUDENT_OUT)
+    return keep_where(parsed_students(student_lines(spark, folder)), F.col("ok"), STUDENT_OUT)
 
 
 def parse_students_with_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eddy.functions.parse import keep_where
 from eddy.functions.text import tokenize
 from eddy.operators.rolling import Count
 from eddy.plans.kafka import decoded_readings, kafka_lines, rejects_of, readings_of
@@ -195,7 +196,7 @@ def kafka_latest_max(messages: DataFrame, topic: str = "plant-temperature") -> D
     Order within a key is (partition, offset); a key stays in one partition.
     """
     decoded = decoded_readings(messages, topic)
-    keyed = decoded.where(F.col("ok") & F.col("key").isNotNull())
+    keyed = keep_where(decoded, F.col("ok") & F.col("key").isNotNull(), decoded.columns)
     rolled = rolling_stream(keyed, "key", ["partition", "offset"], "temperature", "timestamp", best="offset")
     return rolled.select("partition", "offset", "key", "timestamp", F.col("running_max").alias("temperature"))
 
