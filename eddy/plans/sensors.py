@@ -66,6 +66,11 @@ def events_readings(spark: SparkSession, folder: str) -> DataFrame:
     return events_as_readings(read_table(spark, folder, "events").select("event_id", "user_id", "ts", "value"))
 
 
+def project_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading's seq, id and temperature; NULLs and NaN are kept."""
+    return readings(spark, folder).select("seq", "id", "temperature")
+
+
 # -- keying ------------------------------------------------------------------
 
 
@@ -369,6 +374,8 @@ FROM a WHERE back = 1"""
 
 KEY_BY_SQL = "SELECT seq, id, \"timestamp\", temperature FROM sensor_readings"
 
+PROJECT_FIELDS_SQL = "SELECT seq, id, temperature FROM sensor_readings"
+
 _HIGH = "(temperature > 30 AND NOT isnan(temperature))"
 
 ROUTE_MAIN_SQL = f"SELECT seq, id, \"timestamp\", temperature FROM sensor_readings WHERE coalesce({_HIGH}, false)"
