@@ -157,7 +157,7 @@ def sensor_threshold_split_job(spark: SparkSession, folder: str) -> DataFrame:
     return split_by_filter(df, {"high": above("temperature", 30.0), "low": (t <= F.lit(30.0)) & ~F.isnan(t)})
 
 
-# -- Reference SQL (DuckDB) ----------------------------------------------------------
+# -- Result SQL (DuckDB) ----------------------------------------------------------
 
 
 def _split_sql(col: str, delim: str) -> str:

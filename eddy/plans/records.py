@@ -45,7 +45,7 @@ def source_elements(spark: SparkSession, folder: str) -> DataFrame:
     return grouped_as_lists(roster(spark, folder), "roster", "pos", STUDENT_FIELDS, "students")
 
 
-# -- Reference SQL (DuckDB) ----------------------------------------------------------
+# -- Result SQL (DuckDB) ----------------------------------------------------------
 
 FORMAT_STUDENTS_SQL = """
 SELECT roster, pos,

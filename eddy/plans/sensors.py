@@ -299,7 +299,7 @@ def events_high_temp_warnings(spark: SparkSession, folder: str) -> DataFrame:
     return high_temp_warnings(events_readings(spark, folder), ["seq", "id"])
 
 
-# -- Reference SQL (DuckDB) ----------------------------------------------------------
+# -- Result SQL (DuckDB) ----------------------------------------------------------
 # Each constant states a query's result over views named after the tables. They
 # serve as independent checks of the Spark plans above.
 

@@ -63,7 +63,7 @@ def documents_filter_contains(spark: SparkSession, folder: str, needle: str = DO
     return documents_lines(spark, folder).where(contains_literal("line", needle))
 
 
-# -- Reference SQL (DuckDB) ----------------------------------------------------------
+# -- Result SQL (DuckDB) ----------------------------------------------------------
 
 _WORD_TOKENS = """
 WITH t AS (

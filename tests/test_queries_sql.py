@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL (DuckDB) over the same tables."""
+"""Each job equals the SQL (DuckDB) that states its result over the same tables."""
 
 import pytest
 
