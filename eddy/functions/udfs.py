@@ -193,8 +193,12 @@ def reduce_by_key(
         return folded.select(*[F.col(c if c in order else f"__acc_{c}").alias(c) for c in df.columns])
 
     blocked, n_blocks = plan
-    blocked = blocked.drop("__w")
-    group = keys + lead + ["__b"]
+    # Order columns before the split column cut hot keys only.
+    lead_cols = [f"__lead{i}" for i in range(len(lead))]
+    blocked = blocked.select(
+        "*", *[F.when(F.col("__w").isNotNull(), F.col(c)).alias(n) for c, n in zip(lead, lead_cols)]
+    ).drop("__w")
+    group = keys + lead_cols + ["__b"]
     seg_schema = T.StructType(
         [blocked.schema[c] for c in group]
         + [df.schema[c] for c in order if c not in group]
@@ -233,7 +237,7 @@ def reduce_by_key(
                 acc = total if acc is None else fn(acc, total)
             yield pa.RecordBatch.from_pydict(out, schema=arrow_prefix)
 
-    prefix = key_by(totals, keys, lead + ["__b"]).mapInArrow(prefix_fold, prefix_schema)
+    prefix = key_by(totals, keys, lead_cols + ["__b"]).mapInArrow(prefix_fold, prefix_schema)
     pk = [f"__pk{i}" for i in range(len(group))]
     prefix = prefix.select(*[F.col(c).alias(p) for c, p in zip(group, pk)], "__prefix")
     if n_blocks is not None and n_blocks <= max_broadcast_rows:

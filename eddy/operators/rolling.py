@@ -366,25 +366,34 @@ def rolling(
         return finish(windowed, lambda n, s: F.col(f"__r__s_{n}_{s}"))
 
     blocked, n_blocks = plan
-    block_keys = keys + order[:split_idx] + ["__b"]
+    # Order columns before the split column cut hot keys only; for other keys
+    # they are NULL here, so each such key stays one window partition.
+    lead = order[:split_idx]
+    lead_cols = [f"__lead{i}" for i in range(len(lead))]
+    blocked = blocked.select(
+        "*", *[F.when(F.col("__w").isNotNull(), F.col(c)).alias(n) for c, n in zip(lead, lead_cols)]
+    )
+    block_keys = keys + lead_cols + ["__b"]
 
     w = Window.partitionBy(*block_keys).orderBy(*sort_columns(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     windowed = blocked.select(
         *df.columns,
+        *lead_cols,
         "__b",
         *[_window_fn(c.kind, F.col(col)).over(w).alias(f"__r{col}") for _, col, c in comps],
     )
 
     # Exclusive prefix totals per block of the hot keys.
-    lead = order[:split_idx]
     totals = (
         blocked.where(F.col("__w").isNotNull())
-        .groupBy(*keys, *lead, "__b")
+        .groupBy(*block_keys)
         .agg(*[_window_fn(c.kind, F.col(col)).alias(f"__t{col}") for _, col, c in comps])
     )
-    wp = Window.partitionBy(*keys).orderBy(*sort_columns(lead), "__b").rowsBetween(Window.unboundedPreceding, -1)
+    wp = Window.partitionBy(*keys).orderBy(*sort_columns(lead_cols), "__b").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     prefix_keys = [f"__pk{i}" for i in range(len(block_keys))]
     prefix = totals.select(
         *[F.col(k).alias(p) for k, p in zip(block_keys, prefix_keys)],

@@ -150,3 +150,24 @@ def test_key_by_places_keys_together(spark):
             seqs = [r["seq"] for r in part if r["id"] == k]
             assert seqs == sorted(seqs)
     assert F is not None
+
+
+def test_hot_keys_with_leading_order_column(spark):
+    # Keys spread over several files; order is (path, line_no), split on line_no.
+    rows = []
+    for f in range(4):
+        for n in range(1, 60):
+            key = "hot" if n % 2 else f"cold{n % 5}"
+            rows.append((f"file-{f}", n, key, n * 10 + f, float((n * 7 + f) % 41)))
+    rows.append(("file-9", 1, "hot", None, None))
+    df = spark.createDataFrame(rows, "path string, line_no bigint, id string, timestamp bigint, temperature double")
+    order = ["path", "line_no"]
+    plain = R.rolling_latest_max(df, "id", order, "temperature", split_on="line_no")
+    split = R.rolling_latest_max(df, "id", order, "temperature", split_on="line_no", max_rows_per_task=10)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+    from eddy.functions.udfs import reduce_by_key
+    from eddy.plans.udfs import latest_max
+
+    folded = reduce_by_key(df, "id", order, latest_max, associative=True, split_on="line_no", max_rows_per_task=10)
+    assert folded.exceptAll(plain).count() == 0 and plain.exceptAll(folded).count() == 0
