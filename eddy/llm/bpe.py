@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ from eddy.session import read_table
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Words whose tokens a task remembers before it begins anew.
+#: Words whose tokens a worker process remembers before it begins anew.
 REMEMBERED = 400_000
+#: Bytes up to which a word is merged one pair of neighbours at a time.
+SHORT = 256
 #: Documents in one batch that a task gives back.
 BATCH = 500
 
@@ -45,11 +48,10 @@ class Encoder:
         letters = byte_letters()
         to_bytes = lambda token: bytes(letters[c] for c in token)
         self.ids = {to_bytes(t): i for t, i in spec["model"]["vocab"].items()}
-        self.merges = {
-            (self.ids[to_bytes(a)], self.ids[to_bytes(b)]): (rank, self.ids[to_bytes(a + b)])
-            for rank, (a, b) in enumerate(m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        }
-        self.longest = max(map(len, self.ids))
+        merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        self.ranks = {(self.ids[to_bytes(a)], self.ids[to_bytes(b)]): rank for rank, (a, b) in enumerate(merges)}
+        self.made = [self.ids[to_bytes(a + b)] for a, b in merges]
+        self.longest = {t[:2]: len(t) for t in sorted(self.ids, key=len)}  # by the first two bytes
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_at = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.bytes_of = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
@@ -59,27 +61,39 @@ class Encoder:
     def merged(self, word: bytes) -> list[int]:
         """Exact encoding: join the neighbours with the lowest rank, leftmost first, until none can be joined."""
         tokens = [self.ids[word[i : i + 1]] for i in range(len(word))]
-        while len(tokens) > 1:
-            ranked = [self.merges.get(pair) for pair in zip(tokens, tokens[1:], strict=False)]
-            best = min((m for m in ranked if m), default=None)
-            if best is None:
-                break
+        if len(word) > SHORT:
+            return self.merged_in_passes(tokens)
+        rank_of, last = self.ranks.get, len(self.made)
+        ranks = [rank_of(pair, last) for pair in zip(tokens, tokens[1:], strict=False)]
+        while ranks and (best := min(ranks)) < last:
+            i = ranks.index(best)
+            tokens[i : i + 2] = [self.made[best]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank_of((tokens[i - 1], tokens[i]), last)
+            if i < len(ranks):
+                ranks[i] = rank_of((tokens[i], tokens[i + 1]), last)
+        return tokens
+
+    def merged_in_passes(self, tokens: list[int]) -> list[int]:
+        """The same for long words: each pass joins all neighbours of the lowest rank."""
+        last = len(self.made)
+        while True:
+            ranks = [self.ranks.get(pair, last) for pair in zip(tokens, tokens[1:], strict=False)]
+            if (best := min(ranks, default=last)) == last:
+                return tokens
             out, i = [], 0
             while i < len(tokens):
-                if i < len(ranked) and ranked[i] == best:
-                    out.append(best[1])
-                    i += 2
-                else:
-                    out.append(tokens[i])
-                    i += 1
+                joins = i < len(ranks) and ranks[i] == best
+                out.append(self.made[best] if joins else tokens[i])
+                i += 1 + joins
             tokens = out
-        return tokens
 
     def guessed(self, word: bytes) -> list[int]:
         """The longest token at each position."""
         out, at, end = [], 0, len(word)
         while at < end:
-            stop = min(end, at + self.longest)
+            stop = min(end, at + self.longest.get(word[at : at + 2], 1))
             while (token := self.ids.get(word[at:stop])) is None:
                 stop -= 1
             out.append(token)
@@ -112,21 +126,15 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; special tokens written out in a text count as such."""
+        parts = [self.special_at.split(text) if self.special else [text] for text in texts]
+        words = [[WORDS.findall(p) if k % 2 == 0 else p for k, p in enumerate(text)] for text in parts]
+        found = set().union(*(p for text in words for p in text[::2]))
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self.learn(list(found - self.known.keys()))
         out = []
-        for text in texts:
-            parts = self.special_at.split(text) if self.special else [text]
-            ids = []
-            for k, part in enumerate(parts):
-                if k % 2:
-                    ids.append(np.int32(self.special[part]).tobytes())
-                    continue
-                words = WORDS.findall(part)
-                if new := {w for w in words if w not in self.known}:
-                    if len(self.known) > REMEMBERED:
-                        self.known.clear()
-                        new = set(words)
-                    self.learn(list(new))
-                ids.extend(map(self.known.__getitem__, words))
+        for text in words:
+            ids = [b"".join(map(self.known.__getitem__, p)) if k % 2 == 0 else np.int32(self.special[p]).tobytes() for k, p in enumerate(text)]
             out.append(np.frombuffer(b"".join(ids), dtype=np.int32))
         return out
 
@@ -135,6 +143,12 @@ class Encoder:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str) -> Encoder:
+    """One encoder for all tasks of a worker process, which so share what it has learned."""
+    return Encoder(tokenizer)
+
+
 def with_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
     """Add ``token_ids`` (array of int) and ``decoded``, the text that these ids give.
 
@@ -147,7 +161,7 @@ def with_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") ->
     text_at = docs.columns.index(text_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(spec.value)
+        encoder = shared_encoder(spec.value)
         for whole in batches:
             for start in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(start, BATCH)
