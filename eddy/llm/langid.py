@@ -33,7 +33,7 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 UNDETERMINED = "und"
 BUCKETS = 4096
 #: Labelled rows to learn from, for each language, and the number of languages: the bounds of the training sample.
-SAMPLE_PER_LANGUAGE = 1000
+SAMPLE_PER_LANGUAGE = 600
 LANGUAGES = 100
 BATCH = 500
 
@@ -155,15 +155,16 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
     share = F.create_map(*[x for r in counts for x in (F.lit(r["lang"]), F.lit(int(per_language * parts / r["count"]) + 1))])
     picked = usable.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < share[F.col("lang")])
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def profiles(texts: pd.Series) -> pd.Series:
-        return pd.Series([profile(t) for t in texts])
+        return pd.Series([profile(t).astype(np.float16).tobytes() for t in texts], dtype=object)
 
     sample = picked.select("lang", profiles("text").alias("profile")).toPandas()
     if sample.empty:
         return LanguageModel(None, {})
-    order = np.lexsort((sample["profile"].map(lambda p: np.asarray(p).tobytes()), sample["lang"]))
-    return LanguageModel.fit(np.stack(sample["profile"])[order], sample["lang"].to_numpy()[order])
+    sample = sample.assign(profile=sample["profile"].map(bytes)).sort_values(["lang", "profile"])
+    rows = np.frombuffer(b"".join(sample["profile"]), dtype=np.float16).reshape(len(sample), BUCKETS)
+    return LanguageModel.fit(rows.astype(np.float32), sample["lang"].to_numpy())
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
