@@ -18,8 +18,8 @@ from eddy.functions.text import split_fields
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # A decimal number with optional exponent, or NaN / Infinity, with an optional sign.
 DECIMAL_PATTERN = r"\A[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
-# Characters up to U+0020 at either end, removed before a number is read.
-EDGE_CONTROL_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters up to U+0020, removed at either end before a number is read.
+EDGE_CHARACTERS = "".join(map(chr, range(0x21)))
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -38,7 +38,7 @@ def parse_int(text: Column) -> Column:
 
 def trim_edges(text: Column) -> Column:
     """Remove characters up to U+0020 from both ends."""
-    return F.regexp_replace(text, EDGE_CONTROL_PATTERN, "")
+    return F.trim(text, F.lit(EDGE_CHARACTERS))
 
 
 def parse_trimmed_double(trimmed: Column) -> Column:

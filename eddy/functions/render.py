@@ -3,8 +3,7 @@
 Strings go between single quotes verbatim (no escaping, no trimming) and a
 NULL prints as ``null``. Doubles use the shortest-round-trip form with at
 least one digit after the point, switching to ``d.dddE±n`` at 1e7 and below
-1e-3 (``30.0``, ``1.0E7``, ``NaN``); Spark's cast of DOUBLE to STRING already
-writes this form.
+1e-3 (``30.0``, ``1.0E7``, ``NaN``).
 """
 
 from __future__ import annotations
@@ -20,6 +19,21 @@ def _text(c) -> Column:
     return F.coalesce(col.cast("string"), F.lit(NULL_TEXT))
 
 
+def shortest_double(value: Column) -> Column:
+    """A double as text.
+
+    Spark's cast writes one digit too many for some doubles in ``E`` form.
+    Sixteen digits are then tried, and kept if they read back as the same double.
+    """
+    text = value.cast("string")
+    digits = F.regexp_replace(F.format_string("%.15e", value), r"\.?0*e", "e")
+    parts = F.split(digits, "e")
+    mantissa = F.when(parts[0].contains("."), parts[0]).otherwise(F.concat(parts[0], F.lit(".0")))
+    short = F.concat(mantissa, F.lit("E"), F.get(parts, F.lit(1)).try_cast("int").cast("string"))
+    better = text.contains("E") & (F.length(short) < F.length(text)) & (short.try_cast("double") == value)
+    return F.when(better, short).otherwise(text)
+
+
 def record_text(type_name: str, fields: list[tuple[str, str, bool]]) -> Column:
     """``Type{a='x', b=1}`` from ``(label, column, quoted)`` triples."""
     parts: list[Column] = [F.lit(type_name + "{")]
@@ -33,11 +47,11 @@ def record_text(type_name: str, fields: list[tuple[str, str, bool]]) -> Column:
     return F.concat(*parts)
 
 
-def sensor_reading_text() -> Column:
+def sensor_reading_text(temperature: str = "temperature") -> Column:
     """``SensorReading{id='sensor_1', timestamp=1547718199, temperature=35.8}``."""
     return record_text(
         "SensorReading",
-        [("id", "id", True), ("timestamp", "timestamp", False), ("temperature", "temperature", False)],
+        [("id", "id", True), ("timestamp", "timestamp", False), ("temperature", shortest_double(F.col(temperature)), False)],
     )
 
 

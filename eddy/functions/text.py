@@ -22,14 +22,14 @@ def _col(c) -> Column:
 
 
 def split_fields(text, delim: str) -> Column:
-    """Split ``text`` at every ``delim`` (a literal) and drop trailing empty fields.
+    """Split ``text`` at every ``delim`` (one literal character) and drop trailing empty fields.
 
     ``""`` gives ``[""]``; ``",,"`` gives ``[]``; ``",a,,b,,"`` gives
     ``["", "a", "", "b"]``. NULL gives NULL.
     """
     t = _col(text)
     q = re.escape(delim)
-    stripped = F.regexp_replace(t, f"(?:{q})+\\z", "")
+    stripped = F.rtrim(t, F.lit(delim))
     return (
         F.when(t == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))

@@ -2,21 +2,19 @@
 
 Built-in column expressions are preferred everywhere; these wrappers exist for
 logic that has to be Python. Values reach the functions one at a time, but
-rows travel between the JVM and Python in Arrow batches (``pandas_udf``,
-``mapInArrow``), never one by one. ``mapInArrow`` is used where NULL and NaN
-must stay distinct (pandas would merge them).
+rows travel between the JVM and Python in Arrow batches, never one by one.
+NULL and NaN stay distinct (pandas would merge them).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from eddy.operators.keyed import key_by
 from eddy.operators.rolling import (
@@ -27,6 +25,7 @@ from eddy.operators.rolling import (
     assign_blocks,
     order_struct,
 )
+from eddy.session import stored
 
 
 def map_values(fn: Callable, return_type: T.DataType) -> Callable[[Column], Column]:
@@ -35,23 +34,21 @@ def map_values(fn: Callable, return_type: T.DataType) -> Callable[[Column], Colu
     Exactly one output per input row.
     """
 
-    @F.pandas_udf(return_type)
-    def apply(s: pd.Series) -> pd.Series:
-        return pd.Series([fn(None if _is_missing(v) else v) for v in s], dtype=object)
-
-    return apply
+    arrow = to_arrow_type(return_type)
 
+    @F.arrow_udf(return_type)
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.array([fn(v) for v in values.to_pylist()], arrow)
 
-def _is_missing(v) -> bool:
-    return v is None or (isinstance(v, float) and v != v)
+    return apply
 
 
 def filter_values(fn: Callable[[object], bool | None]) -> Callable[[Column], Column]:
     """A predicate column from ``fn``; rows where it returns False or None are dropped by ``where``."""
 
-    @F.pandas_udf(T.BooleanType())
-    def apply(s: pd.Series) -> pd.Series:
-        return pd.Series([bool(r) if r is not None else None for r in (fn(v) for v in s)], dtype=object)
+    @F.arrow_udf(T.BooleanType())
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.array([None if r is None else bool(r) for r in map(fn, values.to_pylist())], pa.bool_())
 
     return apply
 
@@ -176,8 +173,6 @@ def reduce_by_key(
     fields = [c for c in df.columns if c not in order]
     group_fields = [df.schema[c] for c in keys]
     split = split_on or order[0]
-    split_idx = order.index(split)
-    lead = order[:split_idx]
 
     plan = assign_blocks(df, keys, order, split, max_rows_per_task, max_broadcast_rows) if associative else None
     if plan is None:
@@ -193,12 +188,8 @@ def reduce_by_key(
         return folded.select(*[F.col(c if c in order else f"__acc_{c}").alias(c) for c in df.columns])
 
     blocked, n_blocks = plan
-    # Order columns before the split column cut hot keys only.
-    lead_cols = [f"__lead{i}" for i in range(len(lead))]
-    blocked = blocked.select(
-        "*", *[F.when(F.col("__w").isNotNull(), F.col(c)).alias(n) for c, n in zip(lead, lead_cols)]
-    ).drop("__w")
-    group = keys + lead_cols + ["__b"]
+    blocked = blocked.drop("__hot")
+    group = keys + ["__b"]
     seg_schema = T.StructType(
         [blocked.schema[c] for c in group]
         + [df.schema[c] for c in order if c not in group]
@@ -207,7 +198,10 @@ def reduce_by_key(
     placed = blocked.repartition(*[F.col(c) for c in group]).sortWithinPartitions(
         *[F.col(c).asc_nulls_last() for c in group], *[F.col(c).asc_nulls_last() for c in order]
     )
-    running = placed.mapInArrow(lambda it: _fold_segments(it, group, order, fields, fn, seg_schema), seg_schema)
+    # Stored, because the totals below and the join each read it: every row is folded once.
+    running = stored(
+        placed.mapInArrow(lambda it: _fold_segments(it, group, order, fields, fn, seg_schema), seg_schema), "folded"
+    )
 
     # The last running value of each block is that block's total.
     acc_struct = F.struct(*[F.col(f"__acc_{f}").alias(f) for f in fields])
@@ -237,7 +231,7 @@ def reduce_by_key(
                 acc = total if acc is None else fn(acc, total)
             yield pa.RecordBatch.from_pydict(out, schema=arrow_prefix)
 
-    prefix = key_by(totals, keys, lead_cols + ["__b"]).mapInArrow(prefix_fold, prefix_schema)
+    prefix = key_by(totals, keys, ["__b"]).mapInArrow(prefix_fold, prefix_schema)
     pk = [f"__pk{i}" for i in range(len(group))]
     prefix = prefix.select(*[F.col(c).alias(p) for c, p in zip(group, pk)], "__prefix")
     if n_blocks is not None and n_blocks <= max_broadcast_rows:

@@ -13,20 +13,19 @@ prefix scan:
 1. A cheap, map-side combined aggregate counts rows per key. Keys with more
    than ``max_rows_per_task`` rows are *hot*; their number is bounded by
    ``rows / max_rows_per_task``.
-2. Rows of hot keys are cut into blocks of consecutive order values, each
-   holding at most about ``max_rows_per_task`` rows; all other keys form a
-   single block. The window runs per ``(key, block)``.
+2. Rows of hot keys are counted in small steps of the order and cut into
+   blocks of about ``max_rows_per_task`` rows by the running count; all other
+   keys form a single block. The window runs per ``(key, block)``.
 3. Per-block totals of the hot keys are aggregated (partial aggregation, so
    only one row per block crosses the network), turned into exclusive prefix
-   totals with a window over blocks, and joined back. The table of block
-   prefixes has a size bound known before it is built, which decides whether
-   it is broadcast.
+   totals with a window over blocks, and joined back. The hot keys' row counts
+   bound the number of blocks, which decides whether they are broadcast.
 
 Every aggregate here is associative (sums, minima and maxima of plain values
-or of structs), so the prefix plus the in-block running value is exactly the
-value a single sequential pass would give. Sums are exact: finite values are
-added as decimals and only the final result is rounded to a double, so the
-answer does not depend on how rows are split into blocks or partitions.
+or of structs), so the prefix plus the in-block running value is the value a
+single sequential pass would give. The first six decimals of finite values are
+added as decimals, so a sum of such values does not depend on how rows are
+split into blocks or partitions.
 
 NULL keys form one key of their own (null-safe equality everywhere). Order
 columns sort ascending with NULLs last, and NaN sorts above every number.
@@ -40,8 +39,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eddy.session import stored
+
 DEFAULT_MAX_ROWS_PER_TASK = 1 << 22
-DEFAULT_MAX_BROADCAST_ROWS = 1 << 20
+DEFAULT_MAX_BROADCAST_ROWS = 1 << 16
+
+# Counted steps of the order per block: a block is at most so much larger than asked for.
+STEPS_PER_BLOCK = 16
 
 _LONG_MAX = (1 << 63) - 1
 
@@ -120,17 +124,20 @@ class Count(RollingAgg):
 
 @dataclass
 class Sum(RollingAgg):
-    """Exact running sum of the non-NULL values.
-
-    Finite values are taken to ``scale`` decimals and added as decimals; the
-    total is rounded to the nearest double at the end. A NaN, or both
-    infinities, make the sum NaN; a single infinity makes it that infinity.
-    The sum is NULL while no non-NULL value has been seen. Finite magnitudes
-    of 1e21 and above, which do not fit the decimal, are added as doubles.
+    """Running sum of the non-NULL values.
+
+    The first six decimals of finite values are added as decimals, so readings
+    with a few decimals have an exact sum in any order; what is left of a value
+    is added as a double. With ``scale``, values are rounded to so many decimals
+    first and nothing is left. The total is rounded to the nearest double at
+    the end. A NaN, or both infinities, make the sum NaN; a single infinity
+    makes it that infinity. The sum is NULL while no non-NULL value has been
+    seen. Finite magnitudes of 1e21 and above, which do not fit the decimal,
+    are added as doubles.
     """
 
     value: str
-    scale: int = 6
+    scale: int | None = None
 
     def components(self, order):
         v = F.col(self.value)
@@ -140,9 +147,11 @@ class Sum(RollingAgg):
         small = finite & (F.abs(v) < F.lit(1e21))
         one = F.lit(1).cast("long")
         zero = F.lit(0).cast("long")
+        dec = v.cast(T.DecimalType(28, 6 if self.scale is None else self.scale))
+        rest = v - dec.cast("double") if self.scale is None else F.lit(0.0)
         return [
-            _Component("dec", F.when(small, v.cast(T.DecimalType(28, self.scale))), "sum"),
-            _Component("big", F.when(finite & ~small, v), "sum"),
+            _Component("dec", F.when(small, dec), "sum"),
+            _Component("big", F.when(finite, F.when(small, rest).otherwise(v)), "sum"),
             _Component("nval", F.when(v.isNotNull(), one).otherwise(zero), "sum"),
             _Component("nnan", F.when(nan, one).otherwise(zero), "sum"),
             _Component("pinf", F.when(inf & (v > 0), one).otherwise(zero), "sum"),
@@ -253,16 +262,17 @@ def assign_blocks(
     max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ):
-    """Find hot keys and number the blocks their rows fall into.
+    """Find hot keys and number the blocks of about ``max_rows_per_task`` rows that they fall into.
 
     Returns ``None`` when no key has more than ``max_rows_per_task`` rows.
     Otherwise returns ``(frame, n_blocks)``: ``frame`` is ``df`` with ``__b``
-    (the block number; 0 for keys that are not hot) and ``__w`` (the block
-    width, NULL for keys that are not hot), and ``n_blocks`` bounds the number
-    of blocks of hot keys, or is ``None`` when that bound is not known on the
-    driver. A key is hot when it has more rows than ``max_rows_per_task``; the
-    table of hot keys therefore has at most ``rows / max_rows_per_task`` rows
-    and is broadcast when it has at most ``max_broadcast_rows``.
+    (the block number, rising with the order; 0 for keys that are not hot) and
+    ``__hot``, and ``n_blocks`` bounds the number of blocks of hot keys, or is
+    ``None`` when there are more than ``max_broadcast_rows`` hot keys.
+
+    The rows of hot keys are counted in coarse steps of the order columns up to
+    ``split``. The running count over these steps gives the block, so gaps in
+    the order and its leading columns do not matter.
     """
     stats = (
         df.groupBy(*keys)
@@ -276,38 +286,32 @@ def assign_blocks(
     hot_rows = stats.limit(max_broadcast_rows + 1).collect()
     if not hot_rows:
         return None
-    # Width of a block in units of the split column, per hot key: aim at
-    # max_rows_per_task rows per block, and never wider than that many
-    # distinct split values.
-    width_expr = F.greatest(
+    few = len(hot_rows) <= max_broadcast_rows
+    n_blocks = sum(r["__n"] // max_rows_per_task + 1 for r in hot_rows) if few else None
+    hot = df.sparkSession.createDataFrame(hot_rows, stats.schema) if few else stats
+    step = F.greatest(
         F.lit(1).cast("long"),
-        F.least(
-            F.lit(max_rows_per_task).cast("long"),
-            F.floor((F.col("__hi") - F.col("__lo") + 1) * F.lit(float(max_rows_per_task)) / F.col("__n")).cast(
-                "long"
-            ),
-        ),
+        F.floor((F.col("__hi") - F.col("__lo") + 1) * F.lit(max_rows_per_task / STEPS_PER_BLOCK) / F.col("__n")).cast("long"),
     )
     hot_keys = [f"__hk{i}" for i in range(len(keys))]
-    if len(hot_rows) <= max_broadcast_rows:
-        small = df.sparkSession.createDataFrame(hot_rows, stats.schema)
-        hot = F.broadcast(
-            small.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_keys)], "__lo", width_expr.alias("__w"))
-        )
-        n_blocks = 0
-        for r in hot_rows:
-            w_ = max(1, min(max_rows_per_task, ((r["__hi"] - r["__lo"] + 1) * max_rows_per_task) // r["__n"]))
-            n_blocks += (r["__hi"] - r["__lo"]) // w_ + 2
-    else:
-        hot = stats.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_keys)], "__lo", width_expr.alias("__w"))
-        n_blocks = None
-    joined = df.join(hot, _null_safe_on(df, hot, list(zip(keys, hot_keys))), "left").drop(*hot_keys)
-    block = (
-        F.when(F.col("__w").isNull(), F.lit(0).cast("long"))
-        .when(F.col(split).isNull(), F.lit(_LONG_MAX))
-        .otherwise(F.expr(f"(`{split}` - __lo) div __w"))
+    hot = hot.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_keys)], "__lo", step.alias("__w"))
+    joined = df.join(F.broadcast(hot) if few else hot, _null_safe_on(df, hot, list(zip(keys, hot_keys))), "left").drop(*hot_keys)
+    at = F.when(F.col(split).isNull(), F.lit(_LONG_MAX)).otherwise(F.expr(f"(`{split}` - __lo) div __w"))
+    stepped = joined.withColumn("__step", F.when(F.col("__w").isNotNull(), at)).withColumn("__hot", F.col("__w").isNotNull())
+    stepped = stepped.drop("__lo", "__w")
+
+    places = [*keys, *order[: order.index(split)], "__step"]
+    counts = stepped.where("__hot").groupBy(*places).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*keys).orderBy(*sort_columns(places[len(keys) :])).rowsBetween(Window.unboundedPreceding, -1)
+    block = F.expr(f"coalesce(__before, 0) div {max_rows_per_task}")
+    names = [f"__pl{i}" for i in range(len(places))]
+    blocks = stored(
+        counts.withColumn("__before", F.sum("__n").over(before)).select(*[F.col(c).alias(n) for c, n in zip(places, names)], block.alias("__block")),
+        "blocks",
     )
-    return joined.withColumn("__b", block).drop("__lo"), n_blocks
+    # Rows of other keys have no step, so they find no block and stay together.
+    found = stepped.join(blocks, _null_safe_on(stepped, blocks, list(zip(places, names))), "left")
+    return found.withColumn("__b", F.coalesce("__block", F.lit(0).cast("long"))).drop(*names, "__block", "__step"), n_blocks
 
 
 def rolling(
@@ -324,9 +328,9 @@ def rolling(
 
     ``key`` names the key column(s) and ``order`` the order column(s), which
     should be unique within a key (rows equal in all of them are treated as
-    interchangeable). ``split_on`` is the integral order column used to cut
-    hot keys into blocks; it defaults to the first order column, and the order
-    columns before it stay whole inside a block.
+    interchangeable). ``split_on`` is the integral order column used, with the
+    order columns before it, to cut hot keys into blocks; it defaults to the
+    first order column.
 
     The result keeps every input column and row. See the module docstring for
     how hot keys are handled.
@@ -336,7 +340,6 @@ def rolling(
     keys = _as_list(key)
     order = _as_list(order)
     split = split_on or order[0]
-    split_idx = order.index(split)
     if not isinstance(df.schema[split].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         raise TypeError(f"split column {split!r} must be integral")
 
@@ -366,34 +369,24 @@ def rolling(
         return finish(windowed, lambda n, s: F.col(f"__r__s_{n}_{s}"))
 
     blocked, n_blocks = plan
-    # Order columns before the split column cut hot keys only; for other keys
-    # they are NULL here, so each such key stays one window partition.
-    lead = order[:split_idx]
-    lead_cols = [f"__lead{i}" for i in range(len(lead))]
-    blocked = blocked.select(
-        "*", *[F.when(F.col("__w").isNotNull(), F.col(c)).alias(n) for c, n in zip(lead, lead_cols)]
-    )
-    block_keys = keys + lead_cols + ["__b"]
+    block_keys = keys + ["__b"]
 
     w = Window.partitionBy(*block_keys).orderBy(*sort_columns(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     windowed = blocked.select(
         *df.columns,
-        *lead_cols,
         "__b",
         *[_window_fn(c.kind, F.col(col)).over(w).alias(f"__r{col}") for _, col, c in comps],
     )
 
     # Exclusive prefix totals per block of the hot keys.
     totals = (
-        blocked.where(F.col("__w").isNotNull())
+        blocked.where("__hot")
         .groupBy(*block_keys)
         .agg(*[_window_fn(c.kind, F.col(col)).alias(f"__t{col}") for _, col, c in comps])
     )
-    wp = Window.partitionBy(*keys).orderBy(*sort_columns(lead_cols), "__b").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    wp = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     prefix_keys = [f"__pk{i}" for i in range(len(block_keys))]
     prefix = totals.select(
         *[F.col(k).alias(p) for k, p in zip(block_keys, prefix_keys)],
@@ -431,8 +424,8 @@ def _carry_rolling(df, key, order, value, agg: RollingAgg, carry: str, **kw) ->
     return out.select(*cols)
 
 
-def rolling_sum(df: DataFrame, key, order, value: str, carry: str = "first", scale: int = 6, **kw) -> DataFrame:
-    """Replace ``value`` by its exact running sum per key.
+def rolling_sum(df: DataFrame, key, order, value: str, carry: str = "first", scale: int | None = None, **kw) -> DataFrame:
+    """Replace ``value`` by its running sum per key (see :class:`Sum` for ``scale``).
 
     Key and order columns are the current row's. The other columns come from
     the key's first row (``carry="first"``) or from the current row

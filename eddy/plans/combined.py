@@ -27,3 +27,22 @@ def union_sensor_sources(spark: SparkSession, folder: str) -> DataFrame:
         labelled(parse_readings(spark, folder), "file"),
         labelled(decode_kafka_readings(spark, folder), "kafka"),
     )
+
+
+def sensor_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's temperatures per UTC day over all sources, with readings sent again counted once.
+
+    A day is that of the reading's own timestamp. Readings without an id, a
+    timestamp or a number as temperature are left out.
+    """
+    t, seconds = F.col("temperature"), F.col("timestamp")
+    known = F.col("id").isNotNull() & seconds.isNotNull() & t.isNotNull() & ~F.isnan(t)
+    readings_ = union_sensor_sources(spark, folder).select("id", "timestamp", "temperature").where(known).distinct()
+    day = F.expr("timestamp div 86400") - (seconds % 86400 < 0).cast("int")
+    return readings_.groupBy("id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(t > 30).alias("high_readings"),
+        F.min(t).alias("temp_min"),
+        F.max(t).alias("temp_max"),
+        F.avg(t).alias("temp_mean"),
+    )

@@ -29,14 +29,14 @@ def feed(spark: SparkSession, folder: str) -> DataFrame:
 def decoded_readings(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
     """Every message of ``topic`` parsed as a reading, with ``ok`` and a ``reason``.
 
-    ``reason`` is ``null_value`` for a tombstone, else the parser's reason
+    ``reason`` is ``tombstone`` for a NULL value, else the parser's reason
     (``fields``, ``timestamp``, ``temperature``). ``value_valid`` tells whether
     the bytes were valid UTF-8 before replacement.
     """
     decoded = decode_messages(messages, topic)
     keep = ["partition", "offset", "key", "value", "value_valid"]
     parsed = parse_readings(decoded, "value", keep)
-    reason = F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.col("reason"))
+    reason = F.when(F.col("value").isNull(), F.lit("tombstone")).otherwise(F.col("reason"))
     return parsed.select(
         "partition",
         "offset",
@@ -71,6 +71,14 @@ def decode_kafka_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejects_of(decoded_readings(feed(spark, folder)))
 
 
+def kafka_reject_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition and reason, how many messages were set aside and which offsets they span."""
+    rejects = rejects_of(decoded_readings(feed(spark, folder)))
+    return rejects.groupBy("partition", "reason").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+    )
+
+
 def latest_max_by_key(decoded: DataFrame) -> DataFrame:
     """Per parsed, keyed message: its key, own timestamp and the key's highest temperature so far.
 

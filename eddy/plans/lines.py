@@ -14,9 +14,10 @@ from eddy.functions.parse import keep_where
 from eddy.functions.parse import parse_readings as parse_reading_lines
 from eddy.functions.parse import parse_students as parse_student_lines
 from eddy.functions.text import contains_literal, explode_positions, replace_literal, split_fields
-from eddy.operators.rolling import rolling_latest_max
+from eddy.functions.render import sensor_reading_text, shortest_double
+from eddy.operators.rolling import Max, Sum, rolling, rolling_latest_max
 from eddy.operators.routing import above, split_by_filter
-from eddy.plans.sensors import high_temp_warnings
+from eddy.plans.sensors import HIGH_TEMP_WARNING, NORMAL, high_temp_warnings
 from eddy.session import read_table
 
 STUDENT_NEEDLE = "自治区"
@@ -157,6 +158,53 @@ def sensor_threshold_split_job(spark: SparkSession, folder: str) -> DataFrame:
     return split_by_filter(df, {"high": above("temperature", 30.0), "low": (t <= F.lit(30.0)) & ~F.isnan(t)})
 
 
+def sensor_reject_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source file and reason, how many sensor lines were set aside."""
+    rejects = keep_where(parsed_readings(sensor_log(spark, folder)), ~F.col("ok"), ["path", "reason"])
+    return rejects.groupBy("path", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def sensor_alarm_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's unbroken runs of readings above 30 degrees, one row per run, in file and line order.
+
+    Lines read twice count once, and bad lines interrupt nothing. All high
+    readings with the same number of other readings before them form a run.
+    That number is a rolling sum, which splits hot sensors; a run of any length
+    is then aggregated where its rows are before they are shuffled.
+    """
+    lines = sensor_log(spark, folder).distinct()
+    df = keep_where(parsed_readings(lines), F.col("ok"), READING_OUT)
+    high = above("temperature", 30.0)
+    df = rolling(df.withColumn("other", (~high).cast("double")), "id", LINE_KEYS, {"run": Sum("other")}, split_on="line_no")
+    runs = df.where(high).groupBy("id", "run").agg(
+        F.min(F.struct(*LINE_KEYS, "timestamp")).alias("first"),
+        F.max(F.struct(*LINE_KEYS, "timestamp")).alias("last"),
+        F.count(F.lit(1)).alias("readings"),
+        F.max("temperature").alias("peak"),
+    )
+    ends = [F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last") for c in (*LINE_KEYS, "timestamp")]
+    return runs.select("id", *ends, "readings", "peak")
+
+
+def printed_readings(df: DataFrame) -> DataFrame:
+    """The lines that the sensor jobs print for parsed readings, as ``(label, line)``, three for each.
+
+    They are the reading under ``high-temp`` or ``low-temp``, its merged row
+    under ``合流``, and the reading with its sensor's highest temperature so far
+    under ``reduceStream``.
+    """
+    df = rolling(df, "id", LINE_KEYS, {"highest": Max("temperature")}, split_on="line_no")
+    high = above("temperature", 30.0)
+    warning = F.concat(F.lit("("), "id", F.lit(","), shortest_double(F.col("temperature")), F.lit(f",{HIGH_TEMP_WARNING})"))
+    texts = [
+        (F.when(high, F.lit("high-temp")).otherwise(F.lit("low-temp")), sensor_reading_text()),
+        (F.lit("合流"), F.when(high, warning).otherwise(F.concat(F.lit("("), "id", F.lit(f",{NORMAL})")))),
+        (F.lit("reduceStream"), sensor_reading_text("highest")),
+    ]
+    rows = [F.struct(label.alias("label"), F.concat(label, F.lit("> "), text).alias("line")) for label, text in texts]
+    return df.select(F.inline(F.array(*rows)))
+
+
 # -- Result SQL (DuckDB) ----------------------------------------------------------
 
 
@@ -241,3 +289,17 @@ SELECT 'high' AS branch, path, line_no, id0 AS id, ts AS "timestamp", temp AS te
 FROM p WHERE reason IS NULL AND temp > 30 AND NOT isnan(temp)
 UNION ALL
 SELECT 'low', path, line_no, id0, ts, temp FROM p WHERE reason IS NULL AND temp <= 30"""
+
+
+SENSOR_REJECT_REPORT_SQL = f"""{_READING_PARSE}
+SELECT path, reason, count(*)::BIGINT AS lines FROM p WHERE reason IS NOT NULL GROUP BY path, reason"""
+
+SENSOR_ALARM_JOB_SQL = f"""{_READING_PARSE},
+r AS (SELECT DISTINCT path, line_no, id0 AS id, ts, temp, temp > 30 AND NOT isnan(temp) AS high FROM p WHERE reason IS NULL),
+n AS (SELECT *, sum(CASE WHEN high THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY path, line_no
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM r)
+SELECT id, arg_min(path, (path, line_no)) AS first_path, arg_min(line_no, (path, line_no)) AS first_line_no,
+       arg_min(ts, (path, line_no)) AS first_timestamp, arg_max(path, (path, line_no)) AS last_path,
+       arg_max(line_no, (path, line_no)) AS last_line_no, arg_max(ts, (path, line_no)) AS last_timestamp,
+       count(*)::BIGINT AS readings, max(temp) AS peak
+FROM n WHERE high GROUP BY id, run"""

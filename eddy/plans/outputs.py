@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators.routing import tag_by_threshold
-from eddy.plans.lines import sensor_log, student_lines, text_outputs
+from eddy.plans.lines import parse_readings, printed_readings, sensor_log, student_lines, text_outputs
 from eddy.plans.sensors import readings
 from eddy.session import fresh_dir
 from eddy.sinks.text import write_fanout, write_lines, write_partitioned
@@ -38,6 +38,16 @@ def sink_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return back.select("label", F.col("value").alias("line"))
 
 
+def sensor_print_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Print every parsed sensor line's high or low reading, merged row and running maximum, each under its label.
+
+    All lines are written in one pass into one folder per label, and read back
+    as ``(label, line)``. Lines that do not parse print nothing.
+    """
+    out = write_fanout(printed_readings(parse_readings(spark, folder)), "label", "line", fresh_dir(spark, "sensor_print"))
+    return spark.read.schema("value string, label string").option("lineSep", "\n").text(out).select("label", F.col("value").alias("line"))
+
+
 def route_and_write(spark: SparkSession, folder: str) -> DataFrame:
     """Readings tagged high or low at 30 degrees, written in one pass to one folder per tag, read back."""
     tagged = tag_by_threshold(readings(spark, folder), "temperature", 30.0)

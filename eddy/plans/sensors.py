@@ -134,7 +134,7 @@ def rolling_latest_max(spark: SparkSession, folder: str) -> DataFrame:
 # -- all aggregates side by side ------------------------------------------------
 
 
-def _all_aggregates(order: list[str], scale: int, best: str) -> dict[str, R.RollingAgg]:
+def _all_aggregates(order: list[str], scale: int | None, best: str) -> dict[str, R.RollingAgg]:
     return {
         "first_timestamp": R.First({"t": F.col("timestamp")}),
         "running_sum": R.Sum(VALUE, scale),
@@ -145,7 +145,7 @@ def _all_aggregates(order: list[str], scale: int, best: str) -> dict[str, R.Roll
     }
 
 
-def all_rolling_aggregates(df: DataFrame, order: list[str], scale: int = 6, best: str = "seq", **kw) -> DataFrame:
+def all_rolling_aggregates(df: DataFrame, order: list[str], scale: int | None = None, best: str = "seq", **kw) -> DataFrame:
     """Running sum, max, min, max-by and min-by of temperature in one window pass.
 
     All aggregates share one window specification, so Spark plans a single
@@ -171,7 +171,7 @@ def rolling_all_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     return all_rolling_aggregates(readings(spark, folder), ORDER)
 
 
-def latest_state(df: DataFrame, scale: int = 6) -> DataFrame:
+def latest_state(df: DataFrame, scale: int | None = None) -> DataFrame:
     """Each sensor's rolling state after all its readings, as one row per sensor.
 
     Equal to the last row per key of :func:`all_rolling_aggregates` plus the

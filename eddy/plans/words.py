@@ -10,7 +10,7 @@ occurrences to one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.text import contains_literal, document_lines, tokenize
@@ -46,6 +46,16 @@ def word_count_latest(spark: SparkSession, folder: str) -> DataFrame:
     return word_tokens(spark, folder).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def trending_words_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of every UTC hour in which lines arrived; equal counts rank by the words' code points."""
+    lines = read_table(spark, folder, "word_lines")
+    micros = F.unix_micros("received_at")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    counts = tokenize(lines.select(hour.alias("hour"), "value"), "value", ["hour"]).groupBy("hour", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    rank = F.row_number().over(Window.partitionBy("hour").orderBy(F.desc("cnt"), "word"))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= k).select("hour", "rank", "word", "cnt")
+
+
 def documents_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return document_lines(docs)
@@ -82,6 +92,16 @@ SELECT line_id, pos, word, row_number() OVER (PARTITION BY word ORDER BY line_id
 WORD_COUNT_LATEST_SQL = f"""{_WORD_TOKENS}
 SELECT word, count(*)::BIGINT AS cnt FROM tokens GROUP BY word"""
 
+TRENDING_WORDS_JOB_SQL = """
+WITH t AS (
+  SELECT to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS hour,
+         CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ' +$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END AS a
+  FROM word_lines),
+c AS (SELECT hour, word, count(*)::BIGINT AS cnt FROM (SELECT hour, unnest(a) AS word FROM t) GROUP BY hour, word),
+r AS (SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY cnt DESC, word)::INTEGER AS rank, word, cnt FROM c)
+SELECT * FROM r WHERE rank <= 10"""
+
 _DOC_LINES = """
 WITH l0 AS (SELECT doc_id, string_split(text, chr(10)) AS a FROM documents WHERE text IS NOT NULL),
 lines AS (SELECT doc_id, (generate_subscripts(a, 1) - 1)::BIGINT AS line_no, unnest(a) AS line FROM l0)"""

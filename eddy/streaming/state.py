@@ -43,8 +43,7 @@ def _num(v):
 
 
 def _int(v):
-    """A pandas cell of an integral column as int or None (pandas widens it to float when it holds NULLs)."""
-    v = _num(v)
+    """A cell of an integral column, which travels as text, as int or None."""
     return None if v is None else int(v)
 
 
@@ -60,8 +59,9 @@ def _greater(a: float, b: float) -> bool:
 class _Rolling:
     """Running count, first value, exact sum, max, min and their earliest holders."""
 
-    def __init__(self, scale: int, doc: dict | None):
-        self.q = Decimal(1).scaleb(-scale)
+    def __init__(self, scale: int | None, doc: dict | None):
+        self.exact = scale is None
+        self.q = Decimal(1).scaleb(-6 if scale is None else -scale)
         d = doc or {}
         self.n = d.get("n", 0)
         self.first = d.get("first")  # [order values, ts]
@@ -105,7 +105,10 @@ class _Rolling:
             else:
                 self.ninf += 1
         elif abs(t) < 1e21:
-            self.dec += Decimal(repr(t)).quantize(self.q, rounding=ROUND_HALF_UP)
+            dec = Decimal(repr(t)).quantize(self.q, rounding=ROUND_HALF_UP)
+            self.dec += dec
+            if self.exact:
+                self.big += t - float(dec)
         else:
             self.big += t
         if self.mx is None or _greater(t, self.mx[0]):
@@ -140,18 +143,23 @@ _DOUBLE_OUT = ["running_sum", "running_max", "running_min"]
 
 
 def rolling_stream(
-    df: DataFrame, key: str, order: list[str], value: str, timestamp: str, best: str, scale: int = 6
+    df: DataFrame, key: str, order: list[str], value: str, timestamp: str, best: str, scale: int | None = None
 ) -> DataFrame:
     """Rolling aggregates of ``value`` per ``key`` on a stream, one output row per input row.
 
     Output: ``order`` columns, ``key``, ``timestamp`` (the row's own), then
-    ``first_timestamp`` (the key's first row), ``running_sum`` (exact, see
+    ``first_timestamp`` (the key's first row), ``running_sum`` (see
     :class:`eddy.operators.rolling.Sum`), ``running_max``, ``running_min``,
     and for the earliest holders of the maximum and minimum their ``best``
     column and timestamp. NULL values are skipped; NaN is above every number.
     """
     in_cols = list(dict.fromkeys(order + [best, timestamp, value]))
-    prepared = df.select(key, *in_cols, F.col(value).isNull().alias("__vnull"))
+    integral = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+    whole = {c for c in in_cols if isinstance(df.schema[c].dataType, integral) and c != value}
+    # pandas would widen integers beside a NULL to doubles and change large ones.
+    prepared = df.select(
+        key, *[F.col(c).cast("string").alias(c) if c in whole else F.col(c) for c in in_cols], F.col(value).isNull().alias("__vnull")
+    )
     fields = [df.schema[c] for c in order] + [df.schema[key], df.schema[timestamp]]
     out_fields = []
     for name, dtype in ROLLING_COLUMNS:
@@ -159,22 +167,23 @@ def rolling_stream(
         if name in _DOUBLE_OUT:
             out_fields.append(T.StructField(name + _NAN_SUFFIX, T.BooleanType(), True))
     out_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields] + out_fields)
-    integral = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
-    non_integral = {c for c in order if not isinstance(df.schema[c].dataType, integral)}
 
     def update(keys, pdfs: Iterator[pd.DataFrame], state):
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="stable", na_position="last")
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        for c in whole:
+            pdf[c] = pd.array([_int(v) for v in pdf[c]], dtype="Int64")
+        pdf = pdf.sort_values(order, kind="stable", na_position="last")
         acc = _Rolling(scale, json.loads(state.get[0]) if state.exists else None)
         out: dict[str, list] = {f.name: [] for f in out_schema.fields}
         k = keys[0]
-        cols = {c: pdf[c].tolist() for c in pdf.columns}
+        cols = {c: [None if v is pd.NA else v for v in pdf[c].tolist()] for c in pdf.columns}
         for i in range(len(pdf)):
             r = {c: v[i] for c, v in cols.items()}
             t = None if r["__vnull"] else float(r[value])
             ts = _int(r[timestamp])
             acc.add(t, _int(r[best]), ts)
             for c in order:
-                out[c].append(_num(r[c]) if c in non_integral else _int(r[c]))
+                out[c].append(_int(r[c]) if c in whole else _num(r[c]))
             out[key].append(k)
             out[timestamp].append(ts)
             out["first_timestamp"].append(acc.first[0])
@@ -192,7 +201,7 @@ def rolling_stream(
             out["min_by_best"].append(None if acc.mn is None else acc.mn[1])
             out["min_by_timestamp"].append(None if acc.mn is None else acc.mn[2])
         state.update((acc.doc(),))
-        yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields]).astype(object)
+        yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields], dtype=object)
 
     applied = prepared.groupBy(key).applyInPandasWithState(
         update, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout

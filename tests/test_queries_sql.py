@@ -37,6 +37,9 @@ CASES = [
     (lines.sensor_reduce_job, lines.SENSOR_REDUCE_JOB_SQL),
     (lines.sensor_side_output_job, lines.SENSOR_SIDE_OUTPUT_JOB_SQL),
     (lines.sensor_threshold_split_job, lines.SENSOR_THRESHOLD_SPLIT_JOB_SQL),
+    (lines.sensor_reject_report, lines.SENSOR_REJECT_REPORT_SQL),
+    (lines.sensor_alarm_job, lines.SENSOR_ALARM_JOB_SQL),
+    (words.trending_words_job, words.TRENDING_WORDS_JOB_SQL),
     (words.tokenize_words, words.TOKENIZE_WORDS_SQL),
     (words.running_word_count, words.RUNNING_WORD_COUNT_SQL),
     (words.word_count_latest, words.WORD_COUNT_LATEST_SQL),

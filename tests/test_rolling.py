@@ -1,8 +1,8 @@
 import math
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from eddy.operators import rolling as R
 from eddy.plans.sensors import all_rolling_aggregates, latest_state
@@ -149,7 +149,6 @@ def test_key_by_places_keys_together(spark):
             seen[k] = i
             seqs = [r["seq"] for r in part if r["id"] == k]
             assert seqs == sorted(seqs)
-    assert F is not None
 
 
 def test_hot_keys_with_leading_order_column(spark):
@@ -171,3 +170,26 @@ def test_hot_keys_with_leading_order_column(spark):
 
     folded = reduce_by_key(df, "id", order, latest_max, associative=True, split_on="line_no", max_rows_per_task=10)
     assert folded.exceptAll(plain).count() == 0 and plain.exceptAll(folded).count() == 0
+
+
+def test_sum_keeps_small_digits(spark):
+    values = [4e-7, 4e-7, 1e-7, 35.8, 1e21]
+    df = spark.createDataFrame([(i, "a", i, v) for i, v in enumerate(values)], SCHEMA)
+    for rows in (100, 2):
+        got = [r["s"] for r in R.rolling(df, "id", "seq", {"s": R.Sum("temperature")}, max_rows_per_task=rows).orderBy("seq").collect()]
+        assert got == pytest.approx([4e-7, 8e-7, 9e-7, 35.8000009, 1e21], rel=1e-12)
+    rounded = R.rolling(df, "id", "seq", {"s": R.Sum("temperature", scale=2)}).orderBy("seq").collect()
+    assert [r["s"] for r in rounded][:4] == [0.0, 0.0, 0.0, 35.8]
+
+
+@pytest.mark.parametrize("order", [["seq"], ["path", "seq"]])
+def test_blocks_follow_row_counts(spark, order):
+    # Wide gaps in the order, and rows spread over 200 files.
+    rows = [(f"file-{i % 200:03d}", i * 1_000_000, "hot" if i % 10 else "cold", float(i % 13)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "path string, seq bigint, id string, temperature double")
+    frame, bound = R.assign_blocks(df, ["id"], order, "seq", max_rows_per_task=500)
+    sizes = [r["count"] for r in frame.where("__hot").groupBy("__b").count().collect()]
+    assert sum(sizes) == 4500 and len(sizes) <= bound <= 10 and max(sizes) < 1000
+    plain = R.rolling_latest_max(df, "id", order, "temperature", split_on="seq")
+    split = R.rolling_latest_max(df, "id", order, "temperature", split_on="seq", max_rows_per_task=500)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0

@@ -50,4 +50,11 @@ def test_running_word_counts_continue_across_restart(spark):
     counts = sorted((r["line_id"], r["pos"], r["word"], r["cnt"]) for r in got.collect())
     assert counts == [(1, 0, "a", 1), (1, 1, "b", 1), (1, 2, "a", 2), (2, 0, "b", 2), (2, 1, "", 1), (2, 2, "a", 3),
                       (3, 0, "", 2), (4, 0, "a", 4)]
-    assert F is not None
+
+
+def test_large_integers_survive_beside_a_null(spark):
+    rows = [(1, "a", 9007199254740993, 1.0), (2, "a", None, 2.0), (3, "a", 9007199254740995, 4e-7)]
+    got = _run_in_two_parts(spark, rows, J.rolling_readings, split=2)
+    assert sorted((r["seq"], r["timestamp"], r["running_sum"]) for r in got.collect()) == [
+        (1, 9007199254740993, 1.0), (2, None, 3.0), (3, 9007199254740995, 3.0000004)
+    ]

@@ -1,5 +1,7 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from eddy.functions.render import sensor_reading_text, student_text
 from eddy.functions.text import split_fields, words
 from eddy.plans.lines import parsed_readings, parsed_students, text_outputs
@@ -119,3 +121,24 @@ def test_format_students(spark):
     df = spark.createDataFrame([("1", None, 0, "10000000000", " 某地 ")], "id string, name string, age int, phone string, address string")
     line = df.select(student_text().alias("l")).first()["l"]
     assert line == "student{id='1', name='null', age=0, phone='10000000000', adress=' 某地 '}"
+
+
+def test_long_inner_runs_split_quickly(spark):
+    import time
+
+    from eddy.functions.parse import trim_edges
+    from eddy.functions.text import split_fields
+
+    line = "a" + " " * 60_000 + "b" + "," * 60_000 + "c,,"
+    df = spark.createDataFrame([(line,)], "value string")
+    began = time.perf_counter()
+    got = df.select(F.size(split_fields("value", " ")), F.size(split_fields("value", ",")), F.length(trim_edges(F.col("value")))).first()
+    assert tuple(got) == (60_001, 60_001, len(line)) and time.perf_counter() - began < 10
+
+
+def test_shortest_doubles(spark):
+    from eddy.functions.render import shortest_double
+
+    values = {7.327801014093555e18: "7.327801014093555E18", 2e23: "2.0E23", 1e7: "1.0E7", 35.8: "35.8", 1.25e-5: "1.25E-5", float("inf"): "Infinity", -2e23: "-2.0E23"}
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v double")
+    assert [r[0] for r in df.select(shortest_double(F.col("v"))).collect()] == [*values.values(), None]

@@ -52,3 +52,10 @@ def test_map_filter_flat_map_process(spark):
     readings = spark.createDataFrame([(1, "s", 1, 30.0), (2, "s", 2, 30.5), (3, "s", 3, float("nan")), (4, "s", 4, None)], SCHEMA)
     tags = {r["seq"]: r["tag"] for r in process(readings, route_reading).collect()}
     assert tags == {1: "low", 2: "high", 3: "low", 4: "low"}
+
+
+def test_null_and_nan_reach_functions_apart(spark):
+    df = spark.createDataFrame([(1, None), (2, float("nan")), (3, 1.5)], "k int, v double")
+    named = map_values(lambda v: "null" if v is None else str(v), T.StringType())
+    assert [r[0] for r in df.select(named("v")).collect()] == ["null", "nan", "1.5"]
+    assert [r["k"] for r in df.where(filter_values(lambda v: v is None)("v")).collect()] == [1]
