@@ -12,18 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.parse import keep_where
 from eddy.functions.text import tokenize
-from eddy.operators.rolling import Count
-from eddy.plans.kafka import decoded_readings, kafka_lines, rejects_of, readings_of
-from eddy.plans.lines import parsed_readings, text_outputs
+from eddy.plans.kafka import TOPIC, decoded_readings, kafka_lines
+from eddy.plans.lines import parsed_readings
 from eddy.plans.sensors import high_temp_warnings, latest_state
 from eddy.operators.routing import tag_by_threshold
-from eddy.sources.kafka import decode_messages
+from eddy.sources.kafka import read_kafka
 from eddy.sources.text_files import read_lines
 from eddy.streaming.state import rolling_stream, running_counts
 
@@ -58,24 +57,17 @@ def per_batch_folders(path: str, fmt: str = "parquet") -> Callable[[DataFrame, i
 
 
 def per_batch_outputs(
-    outputs: dict[str, Callable[[DataFrame], DataFrame]], path: str, fmt: str = "parquet"
+    derive: Callable[[DataFrame], DataFrame], path: str, fmt: str = "parquet"
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer deriving several outputs from one read of each micro-batch.
+    """A ``foreachBatch`` writer of several outputs from one pass over each micro-batch.
 
-    The batch is persisted once and every output is written to
-    ``path/output=<name>/batch_id=n`` (replaced on replay), then released.
-    Reading ``path`` back gives all outputs with ``output`` and ``batch_id``
-    columns.
+    ``derive`` tags every row of all outputs in the column ``output``. One
+    partitioned write puts them into ``path/batch_id=n/output=<name>``, which
+    replaces the whole batch on replay.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, derive in outputs.items():
-                target = f"{path}/output={name}/batch_id={batch_id}"
-                derive(batch).write.mode("overwrite").format(fmt).save(target)
-        finally:
-            batch.unpersist()
+        derive(batch).write.mode("overwrite").partitionBy("output").format(fmt).save(f"{path}/batch_id={batch_id}")
 
     return write
 
@@ -100,7 +92,7 @@ def start_batches(
 # -- sources ---------------------------------------------------------------------------
 
 
-def watch_text_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def watch_text_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A stream naming the files that arrive anywhere under ``folder``, one row per file.
 
     Only file names are listed (the ``binaryFile`` source reads no content
@@ -109,9 +101,7 @@ def watch_text_files(spark: SparkSession, folder: str, max_files_per_trigger: in
     """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder).select("path")
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).load(folder).select("path")
 
 
 def lines_of_new_files(batch: DataFrame) -> DataFrame:
@@ -190,7 +180,7 @@ def max_by_view(rolled: DataFrame) -> DataFrame:
     )
 
 
-def kafka_latest_max(messages: DataFrame, topic: str = "plant-temperature") -> DataFrame:
+def kafka_latest_max(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
     """Per parsed, keyed message of a Kafka stream: key, own timestamp and the key's highest temperature.
 
     Order within a key is (partition, offset); a key stays in one partition.
@@ -218,6 +208,30 @@ def sensor_state_updates(readings: DataFrame) -> DataFrame:
     return latest_state(readings)
 
 
+def with_output(parsed: DataFrame) -> DataFrame:
+    """Parsed lines or messages, tagged ``readings`` or ``rejects`` in the column ``output``."""
+    return parsed.withColumn("output", F.when(F.col("ok"), F.lit("readings")).otherwise(F.lit("rejects")))
+
+
+def parsed_outputs(files: DataFrame) -> DataFrame:
+    """Readings and rejects of the files that a micro-batch of :func:`watch_text_files` names."""
+    return with_output(parsed_readings(lines_of_new_files(files)))
+
+
+def decoded_outputs(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
+    """Readings and rejects of a micro-batch of Kafka messages."""
+    return with_output(decoded_readings(messages, topic))
+
+
+def print_topic(
+    spark: SparkSession, brokers: str, topic: str, group: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Print every value of a Kafka topic, from the latest offsets on, as ``kafka> value``."""
+    lines = kafka_lines(read_kafka(spark, brokers, topic, group), topic).select(F.col("line").alias("value"))
+    writer = lines.writeStream.format("console").option("checkpointLocation", checkpoint).option("truncate", "false")
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+
+
 def connect_warnings(readings: DataFrame) -> DataFrame:
     """Warnings for high readings and normal rows for low ones, merged (stateless)."""
     return high_temp_warnings(readings, ["seq", "id"])
@@ -250,38 +264,11 @@ def socket_word_count(
     )
 
 
-__all__ = [
-    "Count",
-    "connect_warnings",
-    "decode_messages",
-    "decoded_readings",
-    "kafka_lines",
-    "lines_of_new_files",
-    "parsed_readings",
-    "per_batch_folders",
-    "per_batch_outputs",
-    "readings_of",
-    "rejects_of",
-    "rolling_readings",
-    "running_word_counts",
-    "sensor_state_updates",
-    "socket_word_count",
-    "start_batches",
-    "start_files",
-    "tagged",
-    "text_outputs",
-    "watch_text_files",
-    "word_count_updates",
-]
-
-
 def latest_updates(updates: DataFrame, key: str, by: str) -> DataFrame:
     """From the updates an update-mode job wrote, the one per key with the greatest ``by``.
 
     Each key has at most one update per micro-batch, so a key's group is
     bounded by the number of batches.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy(key).orderBy(F.col(by).desc_nulls_last())
     return updates.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
