@@ -7,7 +7,7 @@ every copy is processed. Each job reads its input once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.parse import keep_where
@@ -18,7 +18,8 @@ from eddy.functions.render import sensor_reading_text, shortest_double
 from eddy.operators.rolling import Max, Sum, rolling, rolling_latest_max
 from eddy.operators.routing import above, split_by_filter
 from eddy.plans.sensors import HIGH_TEMP_WARNING, NORMAL, high_temp_warnings
-from eddy.session import read_table
+from eddy.session import fresh_dir, read_table
+from eddy.sinks.text import print_rows, write_partitioned
 
 STUDENT_NEEDLE = "自治区"
 LINE_KEYS = ["path", "line_no"]
@@ -36,8 +37,9 @@ def sensor_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_print_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line unchanged, as ``(path, line_no, line)``; blank lines stay."""
-    return student_lines(spark, folder).select("path", "line_no", F.col("value").alias("line"))
+    """Print every line unchanged and return them as ``(path, line_no, line)``; blank lines stay."""
+    lines = student_lines(spark, folder).select("path", "line_no", F.col("value").alias("line"))
+    return print_rows(lines, [("", F.col("line"))], "file-print").select(lines.columns)
 
 
 def filter_contains(spark: SparkSession, folder: str, needle: str = STUDENT_NEEDLE) -> DataFrame:
@@ -90,8 +92,9 @@ def one_type() -> str:
 
 
 def text_transform_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Needle filter, comma-to-bar rewrite and per-field split of the lines, labelled by output."""
-    return text_outputs(student_lines(spark, folder))
+    """Print the lines' needle filter, comma-to-bar rewrite and per-field split, each under its output's name, and return them."""
+    outputs = text_outputs(student_lines(spark, folder))
+    return print_rows(outputs, [(F.col("output"), F.col("value"))], "text-transform").select(outputs.columns)
 
 
 # -- parsing --------------------------------------------------------------------------
@@ -111,8 +114,22 @@ def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_readings_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sensor line with ``ok`` and, for a bad line, the first failing check."""
-    return parsed_readings(sensor_log(spark, folder))
+    """Write readings and rejected lines to an output each, in one pass, and return both.
+
+    Every sensor line has ``ok`` and, if it is bad, the first failing check.
+    """
+    return both_outputs(parsed_readings(sensor_log(spark, folder)), "parsed-readings")
+
+
+def with_output(parsed: DataFrame) -> DataFrame:
+    """Parsed lines or messages, tagged ``readings`` or ``rejects`` in the column ``output``."""
+    return parsed.withColumn("output", F.when(F.col("ok"), F.lit("readings")).otherwise(F.lit("rejects")))
+
+
+def both_outputs(parsed: DataFrame, name: str) -> DataFrame:
+    """Write accepted and rejected rows into a folder each, in one pass, and return all as reread."""
+    out = write_partitioned(with_output(parsed), "output", fresh_dir(parsed.sparkSession, name))
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(out).select(parsed.columns)
 
 
 def parsed_students(df: DataFrame) -> DataFrame:
@@ -125,8 +142,11 @@ def parse_students(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_students_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every student line with ``ok`` and, for a bad line, ``fields`` or ``age``."""
-    out = parsed_students(student_lines(spark, folder))
+    """Write records and rejected lines to an output each, in one pass, and return both.
+
+    Every student line has ``ok`` and, if it is bad, ``fields`` or ``age``.
+    """
+    out = both_outputs(parsed_students(student_lines(spark, folder)), "parsed-students")
     return out.select(*LINE_KEYS, "ok", "id", "name", "age", "phone", "address", "reason")
 
 
@@ -140,15 +160,21 @@ def file_readings(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_reduce_job(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed lines keyed by id in (path, line_no) order, each with the highest temperature so far.
 
-    Bad lines are left out. The timestamp is the line's own.
+    Bad lines are left out. The timestamp is the line's own. Each result is
+    printed under ``reduceStream``.
     """
-    df = file_readings(spark, folder)
-    return rolling_latest_max(df, "id", LINE_KEYS, "temperature", split_on="line_no").select(*READING_OUT)
+    df = rolling_latest_max(file_readings(spark, folder), "id", LINE_KEYS, "temperature", split_on="line_no")
+    return print_rows(df, [("reduceStream", sensor_reading_text())], "sensor-reduce").select(*READING_OUT)
 
 
 def sensor_side_output_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed lines routed at 30 degrees and merged into warning and normal rows."""
-    return high_temp_warnings(file_readings(spark, folder), ["path", "line_no", "id"])
+    """Parsed lines routed at 30 degrees and merged into warning and normal rows.
+
+    Each reading is printed under its branch's label, and its merged row under
+    ``合流``, in the same pass.
+    """
+    df = print_rows(file_readings(spark, folder), branch_lines(), "sensor-side-output")
+    return high_temp_warnings(df, ["path", "line_no", "id"])
 
 
 def sensor_threshold_split_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,6 +212,16 @@ def sensor_alarm_job(spark: SparkSession, folder: str) -> DataFrame:
     return runs.select("id", *ends, "readings", "peak")
 
 
+def branch_lines() -> list[tuple[Column, Column]]:
+    """Labels and texts that a routed reading prints: itself under its branch, then its merged row."""
+    high = above("temperature", 30.0)
+    warning = F.concat(F.lit("("), "id", F.lit(","), shortest_double(F.col("temperature")), F.lit(f",{HIGH_TEMP_WARNING})"))
+    return [
+        (F.when(high, F.lit("high-temp")).otherwise(F.lit("low-temp")), sensor_reading_text()),
+        (F.lit("合流"), F.when(high, warning).otherwise(F.concat(F.lit("("), "id", F.lit(f",{NORMAL})")))),
+    ]
+
+
 def printed_readings(df: DataFrame) -> DataFrame:
     """The lines that the sensor jobs print for parsed readings, as ``(label, line)``, three for each.
 
@@ -194,13 +230,7 @@ def printed_readings(df: DataFrame) -> DataFrame:
     under ``reduceStream``.
     """
     df = rolling(df, "id", LINE_KEYS, {"highest": Max("temperature")}, split_on="line_no")
-    high = above("temperature", 30.0)
-    warning = F.concat(F.lit("("), "id", F.lit(","), shortest_double(F.col("temperature")), F.lit(f",{HIGH_TEMP_WARNING})"))
-    texts = [
-        (F.when(high, F.lit("high-temp")).otherwise(F.lit("low-temp")), sensor_reading_text()),
-        (F.lit("合流"), F.when(high, warning).otherwise(F.concat(F.lit("("), "id", F.lit(f",{NORMAL})")))),
-        (F.lit("reduceStream"), sensor_reading_text("highest")),
-    ]
+    texts = [*branch_lines(), (F.lit("reduceStream"), sensor_reading_text("highest"))]
     rows = [F.struct(label.alias("label"), F.concat(label, F.lit("> "), text).alias("line")) for label, text in texts]
     return df.select(F.inline(F.array(*rows)))
 

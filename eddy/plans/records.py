@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.render import sensor_reading_text, student_text
 from eddy.session import read_table
+from eddy.sinks.text import print_rows
 from eddy.sources.collection import grouped_as_lists
 
 STUDENT_FIELDS = ["id", "name", "age", "phone", "address"]
@@ -28,11 +29,9 @@ def format_students(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def student_collection_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The rosters as collections in list order, each record rendered as a student line.
-
-    The print step writes ``roster> line`` (see :mod:`eddy.sinks.text`).
-    """
-    return format_students(spark, folder)
+    """The rosters as collections in list order, each record rendered as a student line and printed under its roster's name."""
+    lines = format_students(spark, folder)
+    return print_rows(lines, [(F.col("roster"), F.col("line"))], "student-collections").select(lines.columns)
 
 
 def source_collection(spark: SparkSession, folder: str) -> DataFrame:

@@ -203,9 +203,43 @@ def latest_state(df: DataFrame, scale: int | None = None) -> DataFrame:
     )
 
 
+def latest_state_by_value(df: DataFrame) -> DataFrame:
+    """The rows of :func:`latest_state`, faster, for a table where ``seq`` is unique and never null.
+
+    Readings are first combined per sensor and temperature, and then per
+    sensor. No two rows of a sensor tie on temperature then, so its holders
+    follow from plain numbers, which Spark aggregates by hashing, without a sort.
+    """
+    total = R.Sum(VALUE)
+    parts = {f"_{c.suffix}": c for c in total.components(ORDER)}
+    lifted = df.select(*READING_COLUMNS, *[c.lift.alias(name) for name, c in parts.items()])
+    per_value = lifted.groupBy("id", VALUE).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.min_by("timestamp", "seq").alias("first_timestamp"),
+        F.max_by("timestamp", "seq").alias("last_timestamp"),
+        *[F.sum(name).alias(name) for name in parts],
+    )
+    per_id = per_value.groupBy("id").agg(
+        F.sum("n").alias("readings"),
+        F.max("last_seq").alias("last_seq"),
+        F.min_by("first_timestamp", "first_seq").alias("first_timestamp"),
+        F.max_by("last_timestamp", "last_seq").alias("last_timestamp"),
+        *[F.sum(name).alias(name) for name in parts],
+        F.max(VALUE).alias("temp_max"),
+        F.min(VALUE).alias("temp_min"),
+        F.max_by("first_seq", VALUE).alias("max_by_seq"),
+        F.min_by("first_seq", VALUE).alias("min_by_seq"),
+    )
+    temp_sum = total.result(lambda suffix: F.col(f"_{suffix}")).alias("temp_sum")
+    holders = ["temp_max", "temp_min", "max_by_seq", "min_by_seq"]
+    return per_id.select("id", "readings", "last_seq", "first_timestamp", "last_timestamp", temp_sum, *holders)
+
+
 def sensor_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: count, last arrival, first/last timestamps, sum, max, min and holders."""
-    return latest_state(readings(spark, folder))
+    return latest_state_by_value(readings(spark, folder))
 
 
 # -- routing ---------------------------------------------------------------------

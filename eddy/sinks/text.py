@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.text import labelled
+from eddy.session import stored
 
 
 def write_lines(df: DataFrame, line, path: str, label: str = "") -> str:
@@ -38,6 +39,12 @@ def write_partitioned(df: DataFrame, tag_col: str, path: str) -> str:
     return path
 
 
-def console_lines(df: DataFrame, line: Column, label: str = "") -> DataFrame:
-    """The ``label> line`` text of each row, for previews (``.show()``) or a console stream."""
-    return df.select(labelled(line, label).alias("value"))
+def print_rows(df: DataFrame, lines: list[tuple[Column | str, Column]], name: str) -> DataFrame:
+    """Write each row together with the lines that it prints, in one pass, and return the rows reread.
+
+    ``lines`` gives a label (a text or a column) and a text for every line. The
+    column ``printed`` holds them as ``label> text``, or the text alone for an
+    empty label.
+    """
+    texts = [F.concat(label, F.lit("> "), text) if isinstance(label, Column) else labelled(text, label) for label, text in lines]
+    return stored(df.withColumn("printed", F.array(*texts)), name)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eddy.functions.parse import keep_where
 from eddy.functions.text import tokenize
 from eddy.plans.kafka import TOPIC, decoded_readings, kafka_lines
-from eddy.plans.lines import parsed_readings
+from eddy.plans.lines import parsed_readings, with_output
 from eddy.plans.sensors import high_temp_warnings, latest_state
 from eddy.operators.routing import tag_by_threshold
 from eddy.sources.kafka import read_kafka
@@ -208,11 +208,6 @@ def sensor_state_updates(readings: DataFrame) -> DataFrame:
     return latest_state(readings)
 
 
-def with_output(parsed: DataFrame) -> DataFrame:
-    """Parsed lines or messages, tagged ``readings`` or ``rejects`` in the column ``output``."""
-    return parsed.withColumn("output", F.when(F.col("ok"), F.lit("readings")).otherwise(F.lit("rejects")))
-
-
 def parsed_outputs(files: DataFrame) -> DataFrame:
     """Readings and rejects of the files that a micro-batch of :func:`watch_text_files` names."""
     return with_output(parsed_readings(lines_of_new_files(files)))

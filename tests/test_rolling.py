@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from eddy.operators import rolling as R
-from eddy.plans.sensors import all_rolling_aggregates, latest_state
+from eddy.plans.sensors import all_rolling_aggregates, latest_state, latest_state_by_value
 
 SCHEMA = "seq bigint, id string, timestamp bigint, temperature double"
 
@@ -193,3 +193,11 @@ def test_blocks_follow_row_counts(spark, order):
     plain = R.rolling_latest_max(df, "id", order, "temperature", split_on="seq")
     split = R.rolling_latest_max(df, "id", order, "temperature", split_on="seq", max_rows_per_task=500)
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_latest_state_needs_no_sort(spark):
+    df = spark.createDataFrame([(i, r[1], r[2], r[3]) for i, r in enumerate(ODD)], SCHEMA)
+    fast = latest_state_by_value(df)
+    assert "SortAggregate" not in fast._jdf.queryExecution().executedPlan().toString()
+    slow = latest_state(df)
+    assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0

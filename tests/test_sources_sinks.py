@@ -60,3 +60,17 @@ def test_kafka_options_and_decoding(spark):
     df = df.withColumn("timestamp", F.current_timestamp())
     got = {(r["partition"], r["offset"]): (r["key"], r["value"], r["value_valid"]) for r in decode_messages(df, "plant-temperature").collect()}
     assert got == {(0, 5): ("k", "s,1,2.5", True), (0, 6): (None, "a�b", False), (1, 0): ("k", None, None)}
+
+
+def test_rows_keep_the_lines_they_print(spark):
+    from pyspark.sql import functions as F
+
+    from eddy.plans.lines import branch_lines
+    from eddy.sinks.text import print_rows
+
+    df = spark.createDataFrame([("s", 1, 35.8), ("", 2, 30.0)], "id string, timestamp long, temperature double")
+    got = {r["timestamp"]: r["printed"] for r in print_rows(df, [*branch_lines(), ("", F.col("id"))], "printed").collect()}
+    assert got == {
+        1: ["high-temp> SensorReading{id='s', timestamp=1, temperature=35.8}", "合流> (s,35.8,high temp warning)", "s"],
+        2: ["low-temp> SensorReading{id='', timestamp=2, temperature=30.0}", "合流> (,normal)", ""],
+    }
