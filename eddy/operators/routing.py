@@ -8,7 +8,6 @@ once however many branches there are.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,16 +46,6 @@ def branch(df: DataFrame, tag: str, tag_col: str = "tag", keep_tag: bool = False
     return out if keep_tag else out.drop(tag_col)
 
 
-def route_main(df: DataFrame, value: str, threshold: float = 30.0) -> DataFrame:
-    """Rows whose ``value`` is above ``threshold`` (the main output)."""
-    return df.where(above(value, threshold))
-
-
-def route_side(df: DataFrame, value: str, threshold: float = 30.0) -> DataFrame:
-    """Rows not above ``threshold``: at or below it, NaN or NULL (the side output)."""
-    return df.where(~above(value, threshold))
-
-
 def split_by_filter(df: DataFrame, branches: dict[str, Column], branch_col: str = "branch") -> DataFrame:
     """One row per input row and branch whose predicate holds, in one pass.
 
@@ -93,21 +82,6 @@ def connect_map(df: DataFrame, tag_col: str, mappers: dict[str, dict[str, Column
     return df.select(*exprs)
 
 
-def connect(
-    a: DataFrame,
-    b: DataFrame,
-    map_a: Callable[[DataFrame], DataFrame],
-    map_b: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Merge two differently shaped frames, each through its own mapper.
-
-    The mapped frames are unioned by column name; a column that only one side
-    produces is NULL on the other side's rows. There is no key, matching or
-    state between the sides.
-    """
-    return map_a(a).unionByName(map_b(b), allowMissingColumns=True)
-
-
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of two or more frames with identical column names and types.
 

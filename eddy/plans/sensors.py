@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from eddy.operators import rolling as R
 from eddy.operators.keyed import key_by
-from eddy.operators.routing import above, connect_map, split_by_filter, tag_by_threshold, union_all
-from eddy.session import read_table
+from eddy.operators.routing import above, branch, connect_map, split_by_filter, tag_by_threshold, union_all
+from eddy.session import fresh_dir, read_table
+from eddy.sinks.text import write_partitioned
 
 KEY = "id"
 ORDER = ["seq"]
@@ -257,11 +258,11 @@ def route_main(spark: SparkSession, folder: str) -> DataFrame:
 def route_side(spark: SparkSession, folder: str) -> DataFrame:
     """Readings not above 30 degrees (30.0, lower, NaN, NULL): the side output.
 
-    The tag is computed once per row; this branch is the complement of
-    :func:`route_main` within the same projection.
+    Both outputs are written in one pass over the input, each into its own
+    folder; this one is returned.
     """
-    tagged = tagged_readings(spark, folder)
-    return tagged.where(F.col("tag") == "low").drop("tag")
+    out = write_partitioned(tagged_readings(spark, folder), "tag", fresh_dir(spark, "routes"))
+    return branch(spark.read.parquet(out), "low").select(*READING_COLUMNS)
 
 
 def route_tagged(spark: SparkSession, folder: str) -> DataFrame:

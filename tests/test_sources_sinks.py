@@ -74,3 +74,15 @@ def test_rows_keep_the_lines_they_print(spark):
         1: ["high-temp> SensorReading{id='s', timestamp=1, temperature=35.8}", "合流> (s,35.8,high temp warning)", "s"],
         2: ["low-temp> SensorReading{id='', timestamp=2, temperature=30.0}", "合流> (,normal)", ""],
     }
+
+
+def test_tables_from_memory(spark):
+    from pyspark.sql import types as T
+
+    from eddy.sources.collection import from_collection, from_elements
+
+    lists = from_elements(spark, ["a", "b"], [], schema=T.ArrayType(T.StringType())).collect()
+    assert sorted((r["pos"], r["value"]) for r in lists) == [(0, ["a", "b"]), (1, [])]
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("age", T.IntegerType())])
+    rows = from_collection(spark, [("1", 20), ("1", None)], schema, name="class").collect()
+    assert {r["pos"]: (r["id"], r["age"], r["collection"]) for r in rows} == {0: ("1", 20, "class"), 1: ("1", None, "class")}
