@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm.columns import grams, let, words_of
-from eddy.llm.tables import stored
-from eddy.session import read_table
+from eddy.session import read_table, stored
 
 KINDS = ["email", "ip", "card", "phone"]
 UNKNOWN = len(KINDS)
@@ -28,12 +27,12 @@ CANDIDATE = r"(?<![\p{L}\p{N}@._+-])(?=[\p{L}@._+-]*+[0-9])[\p{L}\p{N}@._+-]{4,}
 BYTE = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 CONTEXT_WORDS = 2
-#: Different identifiers that must stand in a context before it counts, the share of its occurrences that must be identifiers, and how often both are worked out.
+#: Different identifiers that must stand in a context before it counts: so many, and this share of all. The share bounds the contexts to its inverse.
 SUPPORT = 3
+SHARE = 1 / 1000
+#: The share of a context's occurrences that must be identifiers, and how often this is worked out.
 CONFIDENCE = 0.8
 ROUNDS = 3
-#: Contexts up to which they are sent to every task; beyond, texts are shuffled to them.
-BROADCAST_ROWS = 1_000_000
 
 MATCHES = "array<struct<start:int,end:int,value:string,before:string>>"
 
@@ -139,10 +138,9 @@ def learned_places(places: DataFrame, texts: DataFrame) -> DataFrame:
     Each round works both out anew.
     """
     edges = stored(places.groupBy("context", "value", "kind").count(), "contexts")
-    frequent = edges.groupBy("context").agg(F.count_distinct("value").alias("values")).where(F.col("values") >= SUPPORT).select("context")
-    frequent = stored(frequent, "contexts")
-    near = (lambda df: F.broadcast(df)) if frequent.count() <= BROADCAST_ROWS else (lambda df: df)
-    total = texts.select(F.explode("contexts").alias("context")).join(near(frequent), "context").groupBy("context").agg(F.count("*").alias("total"))
+    support = max(SUPPORT, SHARE * edges.count())
+    frequent = edges.groupBy("context").agg(F.count_distinct("value").alias("values")).where(F.col("values") >= support).select("context")
+    total = texts.select(F.explode("contexts").alias("context")).join(F.broadcast(frequent), "context").groupBy("context").agg(F.count("*").alias("total"))
     edges = stored(edges.join(total, "context"), "contexts")
 
     known = edges.where(f"kind < {UNKNOWN}").select("value", "kind", F.lit(1.0).alias("trust")).distinct()
