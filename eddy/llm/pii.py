@@ -27,12 +27,12 @@ CANDIDATE = r"(?<![\p{L}\p{N}@._+-])(?=[\p{L}@._+-]*+[0-9])[\p{L}\p{N}@._+-]{4,}
 BYTE = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 CONTEXT_WORDS = 2
-#: Different identifiers that must stand in a context before it counts: so many, and this share of all. The share bounds the contexts to its inverse.
+#: Different identifiers that must stand in a context before it counts.
 SUPPORT = 3
-SHARE = 1 / 1000
-#: The share of a context's occurrences that must be identifiers, and how often this is worked out.
+#: The share of a context's occurrences that must be identifiers.
 CONFIDENCE = 0.8
-ROUNDS = 3
+#: Trust is kept in whole numbers up to this one, so that it settles after finitely many rounds.
+FULL = 1000
 
 MATCHES = "array<struct<start:int,end:int,value:string,before:string>>"
 
@@ -135,24 +135,27 @@ def learned_places(places: DataFrame, texts: DataFrame) -> DataFrame:
     Contexts and values form a graph. A value that a rule found is trusted
     fully. A context is trusted as far as its occurrences in all ``texts`` are
     followed by trusted values, and an unknown value as far as its best context.
-    Each round works both out anew.
+    Each round works both out anew. Trust never falls from one round to the
+    next, so the rounds end when its sum stays the same.
     """
     edges = stored(places.groupBy("context", "value", "kind").count(), "contexts")
-    support = max(SUPPORT, SHARE * edges.count())
-    frequent = edges.groupBy("context").agg(F.count_distinct("value").alias("values")).where(F.col("values") >= support).select("context")
-    total = texts.select(F.explode("contexts").alias("context")).join(F.broadcast(frequent), "context").groupBy("context").agg(F.count("*").alias("total"))
-    edges = stored(edges.join(total, "context"), "contexts")
-
-    known = edges.where(f"kind < {UNKNOWN}").select("value", "kind", F.lit(1.0).alias("trust")).distinct()
-    values = known
-    for _ in range(ROUNDS):
+    frequent = edges.groupBy("context").agg(F.count_distinct("value").alias("values")).where(F.col("values") >= SUPPORT).select("context")
+    # Counted before the join, so that a common context is one row in it.
+    total = texts.select(F.explode("contexts").alias("context")).groupBy("context").agg(F.count("*").alias("total"))
+    edges = stored(edges.join(stored(total.join(frequent, "context"), "contexts"), "context"), "contexts")
+
+    known = stored(edges.where(f"kind < {UNKNOWN}").select("value", "kind", F.lit(FULL).cast("long").alias("trust")).distinct(), "identifiers")
+    values, before, now = known, None, 0
+    while now != before:
         weighed = edges.select("context", "value", "count", "total").join(values, "value")
         trusted = weighed.groupBy("context", "kind").agg(
-            (F.sum(F.col("count") * F.col("trust")) / F.max("total")).alias("trust"), F.count_distinct("value").alias("values")
+            F.sum(F.col("count") * F.col("trust")).alias("sum"), F.max("total").alias("total"), F.count_distinct("value").alias("values")
         )
-        trusted = stored(trusted.where((F.col("trust") >= CONFIDENCE) & (F.col("values") >= SUPPORT)).select("context", "kind", "trust"), "contexts")
+        trusted = trusted.where((F.col("sum") >= CONFIDENCE * FULL * F.col("total")) & (F.col("values") >= SUPPORT))
+        trusted = stored(trusted.select("context", "kind", F.round(F.col("sum") / F.col("total")).cast("long").alias("trust")), "contexts")
         found = edges.where(f"kind = {UNKNOWN}").select("context", "value").join(trusted, "context").groupBy("value", "kind").agg(F.max("trust").alias("trust"))
-        values = stored(known.union(found.select("value", "kind", "trust")), "identifiers")
+        values = known.union(found.select("value", "kind", "trust"))
+        before, now = now, trusted.agg(F.coalesce(F.sum("trust"), F.lit(0))).first()[0]
     best = trusted.groupBy("context").agg(F.max_by("kind", F.struct("trust", -F.col("kind"))).alias("kind"))
     return places.where(f"kind = {UNKNOWN}").drop("kind").join(best, "context").select("row_key", "start", "kind", "end")
 

@@ -57,6 +57,26 @@ def test_contexts_point_to_unknown_identifiers(spark):
     assert not any(got.values())
 
 
+def learned_values(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {texts[r.doc_id][s.start : s.end] for r in pii.find_personal_data(df).collect() for s in r.learned}
+
+
+def test_contexts_count_alike_among_many_others(spark):
+    texts = [f"{i} please ask person{i % 3}@mail.example.com" for i in range(4)] + ["then please ask jan2(at)mail"]
+    others = [f"{chr(97 + i % 26)}x{i} y{i} other{i}@mail.example.com" for i in range(6000)]
+    assert learned_values(spark, texts + others) == {"jan2"}
+
+
+def test_long_chain_of_contexts(spark):
+    # Each context holds three identifiers often, and rarely the three that the next context holds often.
+    name = lambda k, j: f"person{j}@mail.example.com" if k == 0 else f"user{k}n{j}"
+    steps = 7
+    texts = [f"{i} part{chr(97 + k)} of {name(k, j)}" for k in range(steps) for j in range(3) for i in range(20)]
+    texts += [f"and part{chr(97 + k)} of {name(k + 1, j)}" for k in range(steps) for j in range(3)]
+    assert learned_values(spark, texts) == {name(k, j) for k in range(1, steps + 1) for j in range(3)}
+
+
 def test_replaced_texts(spark):
     rows = [(1, "é a@b.cd, 10.0.0.1!", 19, "k"), (2, None, None, "k"), (3, "plain", 5, None), (3, "plain", 5, None), (None, "+1.10.100.200.33 x", 1, "k")]
     df = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, found string")
