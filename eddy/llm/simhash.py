@@ -183,11 +183,15 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate group.
+    """Keep one row of each near-duplicate group: that with the smallest ``doc_id``.
 
-    Of rows that repeat one ``doc_id`` one stays. Rows without an id stay, as
-    one row, only where no document of their group has an id.
+    Rows are told apart by a key of their own, so those that share an id or have
+    none are kept or dropped by their texts alone. A row without an id stays only
+    where no row of its group has one.
     """
-    prints = stored(with_fingerprints(docs, "doc_id", "text", shingle), "documents-simhash")
-    kept = near_components(prints, max_distance).where("id <=> component_id").select(F.col("id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("key"))
+    # Keys would differ if they were worked out twice, so they are stored with the rows.
+    rows = stored(docs.select(F.struct("*").alias("doc"), key.alias("id")), "documents-keyed")
+    prints = stored(with_fingerprints(rows.select("id", "doc.text"), "id", "text", shingle), "documents-simhash")
+    kept = near_components(prints, max_distance).where("id.key = component_id.key").select(F.col("id.key").alias("kept_key"))
+    return rows.join(kept, F.col("id.key") == F.col("kept_key"), "left_semi").select("doc.*")

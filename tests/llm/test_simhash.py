@@ -83,3 +83,11 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
     assert sorted(r.doc_id for r in simhash.one_of_each_group(docs).collect()) == [2, 5, 8]
     assert simhash.one_of_each_group(docs.where("false")).count() == 0
+
+
+def test_texts_without_an_id_or_with_a_shared_one_stay(spark):
+    words = ["sun moon star cloud", "red green blue black", "one two three four", "cat dog cow hen"]
+    rows = [(None, words[0]), (None, words[1]), (None, words[1]), (7, words[2]), (7, words[3]), (None, words[3]), (8, words[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id, r.text) for r in simhash.one_of_each_group(docs).collect()), key=str)
+    assert got == sorted([(None, words[0]), (None, words[1]), (7, words[2]), (7, words[3])], key=str)
