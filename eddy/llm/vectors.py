@@ -6,6 +6,7 @@ a stretch of their codes are compared with their original values.
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,7 +43,7 @@ class Rotations:
         """Iterative quantization: turn the data so that its signs lie nearest to it, again and again."""
         size = rows.shape[1]
         mean = rows.mean(axis=0) if len(rows) else np.zeros(size)
-        _, _, directions = np.linalg.svd(np.cov((rows - mean).T) if len(rows) > 1 else np.eye(size))
+        _, _, directions = np.linalg.svd(np.atleast_2d(np.cov((rows - mean).T)) if len(rows) > 1 else np.eye(size))
         projected = (rows - mean) @ directions.T
         rng = np.random.default_rng(0)
         axes = []
@@ -62,17 +63,40 @@ class Rotations:
         return np.stack([signs[:, s : s + bits] @ (1 << np.arange(bits)) for s in starts], axis=1)
 
 
-def table_plan(size: int, count: int, labels: int, similarity: float) -> tuple[int, int, int]:
+def agreement(rows: np.ndarray, similarity: float) -> np.ndarray:
+    """Share of code bits in which each of ``rows`` agrees with a vector just at the similarity limit.
+
+    Signs are taken around the mean. There the two are as far apart as before but
+    nearer to the centre, so their angle is wider. It is taken as a right angle
+    for rows so near to the mean that any two of them would be similar.
+    """
+    if not len(rows):
+        return np.array([1 - math.acos(similarity) / math.pi])
+    around = ((rows - rows.mean(axis=0)) ** 2).sum(axis=1)
+    return 1 - np.arccos(np.maximum(0.0, 1 - (1 - similarity) / np.maximum(around, 1e-12))) / math.pi
+
+
+def table_plan(size: int, count: int, labels: int, similarity: float, rows: np.ndarray = np.empty((0, 0))) -> tuple[int, int, int]:
     """Bits of a key, number of tables and number of codes, by one rule for every input.
 
     Keys grow with the logarithm of the vectors per label. Tables are as many as
-    ``RECALL`` takes for two vectors at the similarity limit, whose signs differ
-    in a share of the codes that their angle gives.
+    ``RECALL`` takes for two vectors at the similarity limit, by the agreement of
+    their codes in the sample ``rows``. Where long keys take so many tables that
+    shorter ones cost fewer comparisons, keys are shorter.
     """
-    bits = min(size, 24, max(4, math.ceil(math.log2(max(1.0, count / max(1, labels) / LOAD)))))
-    equal = (1 - math.acos(similarity) / math.pi) ** bits
-    tables = math.ceil(math.log(1 - RECALL) / math.log(1 - equal))
-    return bits, tables, math.ceil(tables / (size // bits))
+    each = count / max(1, labels)
+    most = min(size, 24, max(4, math.ceil(math.log2(max(1.0, each / LOAD)))))
+    equal = agreement(rows, similarity)
+
+    def tables(bits: int) -> int:
+        missed = lambda n: np.mean((1 - equal**bits) ** n) > 1 - RECALL
+        high = 1
+        while missed(high):
+            high *= 2
+        return bisect.bisect_left(range(high), True, lo=high // 2, key=lambda n: not missed(n))
+
+    bits = min(range(1, most + 1), key=lambda b: tables(b) * (each / 2**b + LOAD))
+    return bits, tables(bits), math.ceil(tables(bits) / (size // bits))
 
 
 def unit_rows(vectors: list) -> np.ndarray:
@@ -100,13 +124,14 @@ def similar_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
     size = common["size"]
     rows = rows.where(F.size("embedding") == size)
     distinct = stored(rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vectors")
-    bits, tables, codes = table_plan(size, common["n"], common["labels"], similarity)
     parts = 1 << 20
     share = int(SAMPLE * parts / common["n"]) + 1
     sample = distinct.where(F.pmod(F.xxhash64("embedding"), F.lit(parts)) < share).select("embedding").toArrow()
     learned = np.array(sample.column(0).to_pylist(), dtype=np.float64).reshape(-1, size)
     learned = learned[np.lexsort(learned.T[:1])] if len(learned) else learned
-    rotations = Rotations.fit(unit_rows(learned) if len(learned) else learned, codes)
+    learned = unit_rows(learned) if len(learned) else learned
+    bits, tables, codes = table_plan(size, common["n"], common["labels"], similarity, learned)
+    rotations = Rotations.fit(learned, codes)
 
     @F.pandas_udf("array<int>")
     def keys(batch: pd.Series) -> pd.Series:

@@ -58,3 +58,17 @@ def test_plan_follows_size():
     assert small[0] < large[0] and small[1] < large[1]
     for bits, tables, codes in (small, large):
         assert codes * (64 // bits) >= tables
+
+
+def test_recall_with_a_large_common_mean():
+    rng = np.random.default_rng(4)
+    for length, count in ((0.7, 64 * 2**18), (0.85, 64 * 2**13)):
+        near = 1 - 0.068 / (1 - length**2)  # cosine around the mean that gives one of 0.932 in all
+        mean = np.eye(64)[0] * length
+        first, other = rng.normal(size=(2, 3000, 64)) * np.sqrt((1 - length**2) / 64)
+        a, b = vectors.unit_rows(mean + first), vectors.unit_rows(mean + near * first + np.sqrt(1 - near**2) * other)
+        pairs = (a * b).sum(axis=1) >= 0.93
+        bits, tables, codes = vectors.table_plan(64, count, 1, 0.93, a)
+        rotations = vectors.Rotations.fit(a, codes, steps=5)
+        met = (rotations.keys(a[pairs], bits, tables) == rotations.keys(b[pairs], bits, tables)).any(axis=1)
+        assert bits >= 12 and met.mean() >= 0.99
