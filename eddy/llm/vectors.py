@@ -58,7 +58,7 @@ class Rotations:
     def keys(self, rows: np.ndarray, bits: int, tables: int) -> np.ndarray:
         """One key of ``bits`` code bits for each row and table."""
         signs = np.concatenate([(rows - self.mean) @ a >= 0 for a in self.axes], axis=1)
-        per_code = self.axes.shape[2] // bits
+        per_code = self.axes.shape[2] // max(1, bits)
         starts = [c * self.axes.shape[2] + k * bits for c in range(len(self.axes)) for k in range(per_code)][:tables]
         return np.stack([signs[:, s : s + bits] @ (1 << np.arange(bits)) for s in starts], axis=1)
 
@@ -82,8 +82,11 @@ def table_plan(size: int, count: int, labels: int, similarity: float, rows: np.n
     Keys grow with the logarithm of the vectors per label. Tables are as many as
     ``RECALL`` takes for two vectors at the similarity limit, by the agreement of
     their codes in the sample ``rows``. Where long keys take so many tables that
-    shorter ones cost fewer comparisons, keys are shorter.
+    shorter ones cost fewer comparisons, keys are shorter. Up to ``BLOCK`` vectors
+    share one empty key, as all of them can be compared at once.
     """
+    if count <= BLOCK:
+        return 0, 1, 1
     each = count / max(1, labels)
     most = min(size, 24, max(4, math.ceil(math.log2(max(1.0, each / LOAD)))))
     equal = agreement(rows, similarity)
@@ -108,8 +111,8 @@ def similar_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
     """Return ``(vec_id, n_links, component_id, kept)`` for every row of ``vectors`` (vec_id, embedding, label).
 
     Vectors are linked if their labels are equal and their cosine is
-    ``similarity`` or more. A vector that is null, empty, zero or not finite,
-    or of another length than most, and one without a label or an id, links with
+    ``similarity`` or more, which takes equal lengths. A vector that is null,
+    empty, zero or not finite, and one without a label or an id, links with
     nothing. Equal vectors are compared as one but counted each. Rows that
     repeat an id with the same vector count as links of each other.
     """
@@ -117,20 +120,24 @@ def similar_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
     usable = plain & F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False)) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     rows = vectors.select("vec_id", "embedding", "label").where(usable)
     sizes = rows.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n"), F.count_distinct("label").alias("labels"))
-    common = sizes.orderBy(F.desc("n"), "size").first()
-    everyone = vectors.select("vec_id")
-    if common is None:
-        return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    size = common["size"]
-    rows = rows.where(F.size("embedding") == size)
+    sizes = sizes.where("n > 1").orderBy("size").collect()
+    alone = vectors.where(~usable | ~F.size("embedding").isin([s["size"] for s in sizes]))
+    out = alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for s in sizes:
+        out = out.union(similar_in_length(rows.where(F.size("embedding") == s["size"]), s["size"], s["n"], s["labels"], similarity))
+    return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def similar_in_length(rows: DataFrame, size: int, count: int, labels: int, similarity: float) -> DataFrame:
+    """Return ``(vec_id, n_links, component_id)`` for ``count`` usable vectors that all have ``size`` numbers."""
     distinct = stored(rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vectors")
     parts = 1 << 20
-    share = int(SAMPLE * parts / common["n"]) + 1
+    share = int(SAMPLE * parts / count) + 1
     sample = distinct.where(F.pmod(F.xxhash64("embedding"), F.lit(parts)) < share).select("embedding").toArrow()
     learned = np.array(sample.column(0).to_pylist(), dtype=np.float64).reshape(-1, size)
     learned = learned[np.lexsort(learned.T[:1])] if len(learned) else learned
     learned = unit_rows(learned) if len(learned) else learned
-    bits, tables, codes = table_plan(size, common["n"], common["labels"], similarity, learned)
+    bits, tables, codes = table_plan(size, count, labels, similarity, learned)
     rotations = Rotations.fit(learned, codes)
 
     @F.pandas_udf("array<int>")
@@ -160,9 +167,7 @@ def similar_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     groups = distinct.join(links, F.col("first_id") == F.col("id"), "left").join(roots, F.col("first_id") == F.col("node"), "left")
     groups = groups.select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "first_id").alias("component_id"))
-    counted = rows.join(groups, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
-    rest = vectors.where(~usable | (F.size("embedding") != size)).select("vec_id", F.lit(0).cast("long"), "vec_id")
-    return counted.union(rest).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    return rows.join(groups, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
 
 
 def linked(members: pa.StructArray, place: int, same: bool, similarity: float) -> pa.RecordBatch:

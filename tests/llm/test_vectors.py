@@ -72,3 +72,12 @@ def test_recall_with_a_large_common_mean():
         rotations = vectors.Rotations.fit(a, codes, steps=5)
         met = (rotations.keys(a[pairs], bits, tables) == rotations.keys(b[pairs], bits, tables)).any(axis=1)
         assert bits >= 12 and met.mean() >= 0.99
+
+
+def test_every_length_is_searched(spark):
+    vector = lambda size: [float(i + 1) for i in range(size)]
+    rows = [(i, vector(8), 1) for i in range(5)] + [(i, vector(3), 1) for i in range(10, 13)] + [(20, [2.0], 1), (21, [5.0], 1), (22, [-5.0], 1), (30, vector(4), 1)]
+    rows += [(13, [1.0, 2.0, 3.1], 1), (14, vector(3), 2)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    want = {i: (4, 0) for i in range(5)} | {i: (3, 10) for i in range(10, 14)} | {14: (0, 14), 20: (1, 20), 21: (1, 20), 22: (0, 22), 30: (0, 30)}
+    assert got == want
