@@ -7,6 +7,7 @@ neighbours are checked at once and only words that fail are merged step by step.
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 from collections.abc import Iterator
@@ -62,7 +63,7 @@ class Encoder:
         """Exact encoding: join the neighbours with the lowest rank, leftmost first, until none can be joined."""
         tokens = [self.ids[word[i : i + 1]] for i in range(len(word))]
         if len(word) > SHORT:
-            return self.merged_in_passes(tokens)
+            return self.merged_by_heap(tokens)
         rank_of, last = self.ranks.get, len(self.made)
         ranks = [rank_of(pair, last) for pair in zip(tokens, tokens[1:], strict=False)]
         while ranks and (best := min(ranks)) < last:
@@ -75,19 +76,26 @@ class Encoder:
                 ranks[i] = rank_of((tokens[i], tokens[i + 1]), last)
         return tokens
 
-    def merged_in_passes(self, tokens: list[int]) -> list[int]:
-        """The same for long words: each pass joins all neighbours of the lowest rank."""
-        last = len(self.made)
-        while True:
-            ranks = [self.ranks.get(pair, last) for pair in zip(tokens, tokens[1:], strict=False)]
-            if (best := min(ranks, default=last)) == last:
-                return tokens
-            out, i = [], 0
-            while i < len(tokens):
-                joins = i < len(ranks) and ranks[i] == best
-                out.append(self.made[best] if joins else tokens[i])
-                i += 1 + joins
-            tokens = out
+    def merged_by_heap(self, tokens: list[int]) -> list[int]:
+        """The same for long words: neighbours are linked and wait in a heap, by rank and then place."""
+        size, rank_of = len(tokens), self.ranks.get
+        after, before = [*range(1, size + 1)], [*range(-1, size - 1)]
+        waiting = [r * size + i for i, pair in enumerate(zip(tokens, tokens[1:], strict=False)) if (r := rank_of(pair)) is not None]
+        heapq.heapify(waiting)
+        while waiting:
+            rank, i = divmod(heapq.heappop(waiting), size)
+            j = after[i]
+            if j == size or rank_of((tokens[i], tokens[j])) != rank:
+                continue  # one of the two has been joined since
+            tokens[i], tokens[j] = self.made[rank], -1
+            after[i] = following = after[j]
+            after[j] = size
+            if following < size:
+                before[following] = i
+            for left, right in ((before[i], i), (i, following)):
+                if left >= 0 and right < size and (r := rank_of((tokens[left], tokens[right]))) is not None:
+                    heapq.heappush(waiting, r * size + left)
+        return [t for t in tokens if t >= 0]
 
     def guessed(self, word: bytes) -> list[int]:
         """The longest token at each position."""
@@ -104,7 +112,7 @@ class Encoder:
         """Encode new words: guess all, check all neighbours, and merge where a check fails."""
         raw = [w.encode() for w in words]
         guesses = [self.guessed(w) for w in raw]
-        sizes = np.array([len(g) for g in guesses])
+        sizes = np.array([len(g) for g in guesses], dtype=np.int64)
         flat = np.fromiter((t for g in guesses for t in g), dtype=np.int64, count=int(sizes.sum()))
         owner = np.repeat(np.arange(len(words)), sizes)
         inside = owner[1:] == owner[:-1]

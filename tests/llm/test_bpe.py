@@ -44,6 +44,17 @@ def test_random_words(encoder, library):
     assert_same(encoder, library, texts)
 
 
+def test_batches_without_new_words(library):
+    encoder = bpe.Encoder(open(bpe.default_tokenizer(), encoding="utf-8").read())
+    for texts in ([""], ["", ""], ["a b"], ["a b"], ["a b", ""], []):
+        assert_same(encoder, library, texts)
+
+
+def test_very_long_words(encoder, library):
+    rng = random.Random(5)
+    assert_same(encoder, library, ["".join(rng.choices("theinorsa", k=300_000)), "ab" * 100_000, "a" * 300_001])
+
+
 def test_memory_is_bounded(library, encoder, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED", 3)
     assert_same(encoder, library, ["one two three four", "five six one two", "seven three one nine ten"])
@@ -57,6 +68,8 @@ def test_table(spark, library):
     for r in got:
         assert r.token_ids == library.encode(r.text or "", add_special_tokens=False).ids
         assert r.decoded == (r.text or "")
+    empty = bpe.with_tokens(df.where("text is null or text = ''"), bpe.default_tokenizer()).collect()
+    assert [(r.token_ids, r.decoded) for r in empty] == [([], "")] * 3
     assert bpe.with_tokens(df.where("false"), bpe.default_tokenizer()).count() == 0
 
 
