@@ -29,8 +29,8 @@ WORD_BITS = 21
 SLICE = 1 << 20
 #: Texts that are taken together.
 TEXTS = 500
-#: Runs that wait to be counted, and different ones that a task holds before it hands them on.
-WAITING, HELD = 1 << 21, 3 << 20
+#: Runs that wait to be counted, and different runs and words that a task holds before it hands them on.
+WAITING, HELD, NAMED = 1 << 19, 1 << 20, 1 << 20
 
 #: The marks that part a text into pieces, all written as a comma; a tab is a space.
 PIECES = bytes.maketrans(b".;:!?\n\x0b\x0c\r\t", b",,,,,,,,, ")
@@ -140,7 +140,7 @@ def counted_runs(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tu
             texts.setdefault(lang, []).append(text.encode())
         for lang, parts in texts.items():
             for some, seen in slices(b",".join(parts).lower().translate(PIECES).replace(b",", b" , ")):
-                if len(words) + len(some) >= 1 << WORD_BITS or sum(len(r.keys) for r in runs.values()) > HELD:
+                if len(words) + len(some) > NAMED or sum(len(r.keys) for r in runs.values()) > HELD:
                     yield words.list, runs
                     words, runs = Words(), {}
                 numbers = np.fromiter(map(words.__getitem__, some), np.int64, len(some))
