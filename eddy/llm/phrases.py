@@ -239,7 +239,7 @@ def frequent_runs(texts: DataFrame, least: int, longest: int, counters: int) ->
 
     summaries = texts.mapInArrow(summarize, "part long, keys binary, counts binary").repartition("part").sortWithinPartitions("part")
     out = np.zeros((parts, width // 8), np.uint8)
-    for row in summaries.mapInArrow(merge, "part long, bits binary").toLocalIterator():
+    for row in summaries.mapInArrow(merge, "part long, bits binary").collect():
         out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return parts, out
 
@@ -313,7 +313,7 @@ def collocations(docs: DataFrame, least: int = 10, longest: int = 3, inside: int
     # Ranked in parts first, so that no task sorts a whole language.
     order = [F.desc("best.score"), F.desc("best.a"), F.asc("phrase")]
     ranked = lambda df, *by: df.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("rank") <= top)
-    first = ranked(ranked(kept.withColumn("some", F.pmod(F.hash("phrase"), F.lit(64))), "lang", "some"), "lang")
+    first = ranked(ranked(kept.withColumn("some", F.pmod(F.hash("phrase"), F.lit(16))), "lang", "some"), "lang")
     totals = counts.where("size = 0").select("lang", F.col("n").alias("words"))
     return first.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "best.a", "best.l", "best.r", F.col("words").alias("n"), "best.score")
 
