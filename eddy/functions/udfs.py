@@ -17,15 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from eddy.operators.keyed import key_by
-from eddy.operators.rolling import (
-    DEFAULT_MAX_BROADCAST_ROWS,
-    DEFAULT_MAX_ROWS_PER_TASK,
-    _as_list,
-    _null_safe_on,
-    assign_blocks,
-    order_struct,
-)
-from eddy.session import stored
+from eddy.operators.rolling import DEFAULT_MAX_ROWS_PER_TASK, _as_list, _null_safe_on, in_blocks
 
 
 def map_values(fn: Callable, return_type: T.DataType) -> Callable[[Column], Column]:
@@ -118,30 +110,24 @@ def process(
     return df.mapInArrow(run, schema)
 
 
-def _fold_segments(batches, group: list[str], order: list[str], fields: list[str], fn, out_schema):
-    """Fold consecutive rows with equal ``group`` values, emitting the accumulator per row."""
-    arrow = _arrow_schema(out_schema)
-    names = [f.name for f in out_schema.fields]
-    current = object()
-    acc = None
+def _folded(batches: Iterator[pa.RecordBatch], group: list[str], fields: list[str], fn) -> Iterator[tuple[tuple, dict, dict]]:
+    """The columns of each batch, and for each row its group and the fold of the group's rows so far.
+
+    A group begins with the record in its first row's ``__prefix``, if there is one.
+    """
+    current, acc = object(), None
     for batch in batches:
-        out = {n: [] for n in names}
-        for row in batch.to_pylist():
-            k = tuple(row[c] for c in group)
-            rec = {f: row[f] for f in fields}
-            if k != current:
-                current = k
-                acc = rec
-            else:
+        columns = batch.to_pydict()
+        prefixes = columns.get("__prefix") or [None] * batch.num_rows
+        groups, accs = list(zip(*(columns[c] for c in group))), []
+        for k, prefix, *values in zip(groups, prefixes, *(columns[f] for f in fields)):
+            rec = dict(zip(fields, values))
+            if k == current:
                 acc = fn(acc, rec)
-            for c in group:
-                out[c].append(row[c])
-            for c in order:
-                if c not in group:
-                    out[c].append(row[c])
-            for f in fields:
-                out[f"__acc_{f}"].append(acc.get(f))
-        yield pa.RecordBatch.from_pydict(out, schema=arrow)
+            else:
+                current, acc = k, rec if prefix is None else fn(prefix, rec)
+            accs.append(acc)
+        yield columns, groups, accs
 
 
 def reduce_by_key(
@@ -151,9 +137,7 @@ def reduce_by_key(
     fn: Callable[[dict, dict], dict],
     *,
     associative: bool = False,
-    split_on: str | None = None,
     max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Fold each key's rows in order with ``fn(acc, next) -> acc``, emitting every step.
 
@@ -162,95 +146,70 @@ def reduce_by_key(
     columns of each row and the accumulated record after that row, in the
     input's column order. ``fn`` need not be commutative.
 
-    Rows are placed with :func:`key_by` and folded per partition in Arrow
-    batches, so memory stays bounded whatever a key's size. When ``fn`` is
-    associative (``fn(fn(a, b), c) == fn(a, fn(b, c))``) pass
-    ``associative=True``: hot keys are then cut into blocks folded in
-    parallel, and each block's running values are combined with the fold of
-    all earlier blocks.
+    Rows are placed by key and folded per partition in Arrow batches, so memory
+    stays bounded whatever a key's size. When ``fn`` is associative
+    (``fn(fn(a, b), c) == fn(a, fn(b, c))``) pass ``associative=True``: hot keys
+    are then cut into blocks (see :mod:`eddy.operators.rolling`). A first pass
+    folds each of their blocks to one record, and every block goes on from the
+    fold of those before it.
     """
     keys, order = _as_list(key), _as_list(order)
     fields = [c for c in df.columns if c not in order]
-    group_fields = [df.schema[c] for c in keys]
-    split = split_on or order[0]
-
-    plan = assign_blocks(df, keys, order, split, max_rows_per_task, max_broadcast_rows) if associative else None
-    if plan is None:
-        out_schema = T.StructType(
-            group_fields
-            + [df.schema[c] for c in order if c not in keys]
-            + [T.StructField(f"__acc_{f}", df.schema[f].dataType, True) for f in fields]
-        )
-        placed = key_by(df, keys, order)
-        folded = placed.mapInArrow(
-            lambda it: _fold_segments(it, keys, order, fields, fn, out_schema), out_schema
-        )
-        return folded.select(*[F.col(c if c in order else f"__acc_{c}").alias(c) for c in df.columns])
-
-    blocked, n_blocks = plan
-    blocked = blocked.drop("__hot")
+    rows, group = df, keys
+    if associative:
+        group = keys + ["__b"]
+        rows = in_blocks(df, keys, order, max_rows_per_task)
+        rows = _with_prefixes(rows, keys, fields, order, fn)
+    names = df.columns
+    schema = T.StructType([T.StructField(c, df.schema[c].dataType, True) for c in names])
+    arrow = _arrow_schema(schema)
+
+    def fold(batches):
+        for columns, _, accs in _folded(batches, group, fields, fn):
+            out = [columns[c] if c in order else [a.get(c) for a in accs] for c in names]
+            yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(out, arrow)], schema=arrow)
+
+    return key_by(rows, group, order).mapInArrow(fold, schema)
+
+
+def _with_prefixes(rows: DataFrame, keys: list[str], fields: list[str], order: list[str], fn) -> DataFrame:
+    """Give the rows of each block the fold of all earlier blocks of its key, as ``__prefix``."""
     group = keys + ["__b"]
-    seg_schema = T.StructType(
-        [blocked.schema[c] for c in group]
-        + [df.schema[c] for c in order if c not in group]
-        + [T.StructField(f"__acc_{f}", df.schema[f].dataType, True) for f in fields]
-    )
-    placed = blocked.repartition(*[F.col(c) for c in group]).sortWithinPartitions(
-        *[F.col(c).asc_nulls_last() for c in group], *[F.col(c).asc_nulls_last() for c in order]
-    )
-    # Stored, because the totals below and the join each read it: every row is folded once.
-    running = stored(
-        placed.mapInArrow(lambda it: _fold_segments(it, group, order, fields, fn, seg_schema), seg_schema), "folded"
-    )
-
-    # The last running value of each block is that block's total.
-    acc_struct = F.struct(*[F.col(f"__acc_{f}").alias(f) for f in fields])
-    totals = running.groupBy(*group).agg(
-        F.max_by(acc_struct, order_struct(order)).alias("__total")
-    )
-    # Exclusive prefix fold over the blocks of each key, in block order.
-    total_type = totals.schema["__total"].dataType
-    prefix_schema = T.StructType(
-        [totals.schema[c] for c in group] + [T.StructField("__prefix", total_type, True)]
-    )
-    arrow_prefix = _arrow_schema(prefix_schema)
-
-    def prefix_fold(batches):
-        current = object()
-        acc = None
+    record = T.StructType([rows.schema[f] for f in fields])
+    schema = T.StructType([T.StructField(f"__g{i}", rows.schema[c].dataType) for i, c in enumerate(group)] + [T.StructField("__total", record)])
+    arrow = _arrow_schema(schema)
+
+    def rows_of(groups, records):
+        return pa.RecordBatch.from_pylist([dict(zip(schema.names, (*g, r))) for g, r in zip(groups, records)], schema=arrow)
+
+    def totals(batches):
+        last, total = None, None
+        for _, groups, accs in _folded(batches, group, fields, fn):
+            ends = [i for i, g in enumerate(groups) if i and g != groups[i - 1]]
+            done = [(groups[i - 1], accs[i - 1]) for i in ends]
+            if groups and last is not None and groups[0] != last:
+                done.insert(0, (last, total))
+            if done:
+                yield rows_of(*zip(*done))
+            if groups:
+                last, total = groups[-1], accs[-1]
+        if last is not None:
+            yield rows_of([last], [total])
+
+    def before(batches):
+        current, acc = object(), None
         for batch in batches:
-            out = {f.name: [] for f in prefix_schema.fields}
-            for row in batch.to_pylist():
-                k = tuple(row[c] for c in keys)
+            columns = batch.to_pydict()
+            groups, prefixes = list(zip(*(columns[c] for c in schema.names[:-1]))), []
+            for (*k, _), total in zip(groups, columns["__total"]):
                 if k != current:
                     current, acc = k, None
-                for c in group:
-                    out[c].append(row[c])
-                out["__prefix"].append(acc)
-                total = row["__total"]
+                prefixes.append(acc)
                 acc = total if acc is None else fn(acc, total)
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_prefix)
-
-    prefix = key_by(totals, keys, ["__b"]).mapInArrow(prefix_fold, prefix_schema)
-    pk = [f"__pk{i}" for i in range(len(group))]
-    prefix = prefix.select(*[F.col(c).alias(p) for c, p in zip(group, pk)], "__prefix")
-    if n_blocks is not None and n_blocks <= max_broadcast_rows:
-        prefix = F.broadcast(prefix)
-    joined = running.join(prefix, _null_safe_on(running, prefix, list(zip(group, pk))), "left").drop(*pk)
+            yield rows_of(groups, prefixes)
 
-    columns = df.columns
-    final_schema = T.StructType([df.schema[c] for c in columns])
-    arrow_final = _arrow_schema(final_schema)
-
-    def combine(batches):
-        for batch in batches:
-            out = {c: [] for c in columns}
-            for row in batch.to_pylist():
-                acc = {f: row[f"__acc_{f}"] for f in fields}
-                if row["__prefix"] is not None:
-                    acc = fn(row["__prefix"], acc)
-                for c in columns:
-                    out[c].append(row[c] if c in order else acc.get(c))
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_final)
-
-    return joined.mapInArrow(combine, final_schema)
+    folded = key_by(rows.where("__hot"), group, order).mapInArrow(totals, schema)
+    names = schema.names[:-1]
+    # Blocks are few, as their number is bounded.
+    prefix = F.broadcast(key_by(folded, names[:-1], names[-1:]).mapInArrow(before, schema).withColumnRenamed("__total", "__prefix"))
+    return rows.join(prefix, _null_safe_on(rows, prefix, list(zip(group, names))), "left").drop(*names, "__hot")

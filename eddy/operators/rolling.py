@@ -10,16 +10,18 @@ large share of the data (a hot sensor, a very common word) that task becomes
 the whole job. :func:`rolling` therefore evaluates the frame as a two-level
 prefix scan:
 
-1. A cheap, map-side combined aggregate counts rows per key. Keys with more
-   than ``max_rows_per_task`` rows are *hot*; their number is bounded by
-   ``rows / max_rows_per_task``.
-2. Rows of hot keys are counted in small steps of the order and cut into
-   blocks of about ``max_rows_per_task`` rows by the running count; all other
-   keys form a single block. The window runs per ``(key, block)``.
-3. Per-block totals of the hot keys are aggregated (partial aggregation, so
+1. A small random sample of the rows finds the keys with more than about
+   ``max_rows_per_task`` rows, and values of the order that cut these keys into
+   blocks of that many rows, however the order is spread. The window runs per
+   ``(key, block)``; all other keys form a single block.
+2. Totals per block of the hot keys are aggregated (partial aggregation, so
    only one row per block crosses the network), turned into exclusive prefix
-   totals with a window over blocks, and joined back. The hot keys' row counts
-   bound the number of blocks, which decides whether they are broadcast.
+   totals with a window over blocks, and joined back.
+
+All this is part of the query, so nothing runs while it is built. Without hot
+keys Spark finds the sample's table of blocks empty and drops the other steps.
+The sample has a greatest size, so the tables of blocks can be broadcast; on
+very large inputs blocks grow instead, to a fixed share of all rows.
 
 Every aggregate here is associative (sums, minima and maxima of plain values
 or of structs), so the prefix plus the in-block running value is the value a
@@ -33,21 +35,19 @@ columns sort ascending with NULLs last, and NaN sorts above every number.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eddy.session import stored
-
 DEFAULT_MAX_ROWS_PER_TASK = 1 << 22
-DEFAULT_MAX_BROADCAST_ROWS = 1 << 16
 
-# Counted steps of the order per block: a block is at most so much larger than asked for.
-STEPS_PER_BLOCK = 16
-
-_LONG_MAX = (1 << 63) - 1
+#: Sampled rows per block: blocks end at every 64th, so hardly any is twice as large as asked for.
+SAMPLED_PER_BLOCK = 64
+#: The most rows that are sampled. This bounds the number of blocks.
+MAX_SAMPLED = 1 << 20
 
 
 def _as_list(cols) -> list[str]:
@@ -254,64 +254,43 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]
     return cond
 
 
-def assign_blocks(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    split: str,
-    max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-):
-    """Find hot keys and number the blocks of about ``max_rows_per_task`` rows that they fall into.
-
-    Returns ``None`` when no key has more than ``max_rows_per_task`` rows.
-    Otherwise returns ``(frame, n_blocks)``: ``frame`` is ``df`` with ``__b``
-    (the block number, rising with the order; 0 for keys that are not hot) and
-    ``__hot``, and ``n_blocks`` bounds the number of blocks of hot keys, or is
-    ``None`` when there are more than ``max_broadcast_rows`` hot keys.
-
-    The rows of hot keys are counted in coarse steps of the order columns up to
-    ``split``. The running count over these steps gives the block, so gaps in
-    the order and its leading columns do not matter.
+def in_blocks(df: DataFrame, keys: list[str], order: list[str], max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
+    """Add ``__b``, the number of a row's block within its key, and ``__hot``, whether the key has several.
+
+    Blocks have about ``max_rows_per_task`` rows and rise with the order. Rows
+    equal in all order columns share a block.
     """
-    stats = (
-        df.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("__n"),
-            F.min(split).cast("long").alias("__lo"),
-            F.max(split).cast("long").alias("__hi"),
-        )
-        .where(F.col("__n") > max_rows_per_task)
-    )
-    hot_rows = stats.limit(max_broadcast_rows + 1).collect()
-    if not hot_rows:
-        return None
-    few = len(hot_rows) <= max_broadcast_rows
-    n_blocks = sum(r["__n"] // max_rows_per_task + 1 for r in hot_rows) if few else None
-    hot = df.sparkSession.createDataFrame(hot_rows, stats.schema) if few else stats
-    step = F.greatest(
-        F.lit(1).cast("long"),
-        F.floor((F.col("__hi") - F.col("__lo") + 1) * F.lit(max_rows_per_task / STEPS_PER_BLOCK) / F.col("__n")).cast("long"),
+    per_block = min(SAMPLED_PER_BLOCK, max_rows_per_task)
+    draw = F.xxhash64(*keys, *order)
+    range_ = 1 << 40
+    names = [f"__hk{i}" for i in range(len(keys))]
+    sampled = (
+        df.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], order_struct(order).alias("__at"), draw.alias("__draw"))
+        .where(F.pmod("__draw", F.lit(range_)) < F.lit(range_ * per_block // max_rows_per_task))
+        .orderBy("__draw")
+        .limit(MAX_SAMPLED)
     )
-    hot_keys = [f"__hk{i}" for i in range(len(keys))]
-    hot = hot.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_keys)], "__lo", step.alias("__w"))
-    joined = df.join(F.broadcast(hot) if few else hot, _null_safe_on(df, hot, list(zip(keys, hot_keys))), "left").drop(*hot_keys)
-    at = F.when(F.col(split).isNull(), F.lit(_LONG_MAX)).otherwise(F.expr(f"(`{split}` - __lo) div __w"))
-    stepped = joined.withColumn("__step", F.when(F.col("__w").isNotNull(), at)).withColumn("__hot", F.col("__w").isNotNull())
-    stepped = stepped.drop("__lo", "__w")
-
-    places = [*keys, *order[: order.index(split)], "__step"]
-    counts = stepped.where("__hot").groupBy(*places).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*keys).orderBy(*sort_columns(places[len(keys) :])).rowsBetween(Window.unboundedPreceding, -1)
-    block = F.expr(f"coalesce(__before, 0) div {max_rows_per_task}")
-    names = [f"__pl{i}" for i in range(len(places))]
-    blocks = stored(
-        counts.withColumn("__before", F.sum("__n").over(before)).select(*[F.col(c).alias(n) for c, n in zip(places, names)], block.alias("__block")),
-        "blocks",
-    )
-    # Rows of other keys have no step, so they find no block and stay together.
-    found = stepped.join(blocks, _null_safe_on(stepped, blocks, list(zip(places, names))), "left")
-    return found.withColumn("__b", F.coalesce("__block", F.lit(0).cast("long"))).drop(*names, "__block", "__step"), n_blocks
+    place = F.row_number().over(Window.partitionBy(*names).orderBy("__at"))
+    ends = sampled.withColumn("__n", place).where(F.col("__n") % per_block == 0).groupBy(*names).agg(F.sort_array(F.collect_list("__at")).alias("__ends"))
+    # Powers of two, the greatest first, with which a binary search finds a row's place among the ends.
+    powers = F.transform(F.sequence(F.floor(F.log2(F.size("__ends"))).cast("int"), F.lit(0), F.lit(-1)), lambda i: F.pow(F.lit(2), i).cast("int"))
+    ends = ends.withColumn("__powers", powers)
+    joined = df.join(F.broadcast(ends), _null_safe_on(df, ends, list(zip(keys, names))), "left")
+    at = order_struct(order)
+    passed = lambda done, power: F.when(F.get("__ends", done + power - 1) <= at, done + power).otherwise(done)
+    block = F.when(F.col("__ends").isNull(), 0).otherwise(F.aggregate("__powers", F.lit(0), passed))
+    return joined.select(*df.columns, block.alias("__b"), F.col("__ends").isNotNull().alias("__hot"))
+
+
+def _state_columns(aggs: dict[str, RollingAgg], order: list[str]) -> list[tuple[str, _Component]]:
+    return [(f"__s_{name}_{comp.suffix}", comp) for name, agg in aggs.items() for comp in agg.components(order)]
+
+
+def _with_results(df: DataFrame, aggs: dict[str, RollingAgg], state: Callable[[str], Column]) -> DataFrame:
+    """Add the aggregates' results from their state columns, and drop all helper columns."""
+    for name, agg in aggs.items():
+        df = df.withColumn(name, agg.result(lambda suffix, n=name: state(f"__s_{n}_{suffix}")))
+    return df.drop(*[c for c in df.columns if c.startswith("__")])
 
 
 def rolling(
@@ -320,17 +299,15 @@ def rolling(
     order,
     aggs: dict[str, RollingAgg],
     *,
-    split_on: str | None = None,
     max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``aggs`` holding its running value.
 
     ``key`` names the key column(s) and ``order`` the order column(s), which
     should be unique within a key (rows equal in all of them are treated as
-    interchangeable). ``split_on`` is the integral order column used, with the
-    order columns before it, to cut hot keys into blocks; it defaults to the
-    first order column.
+    interchangeable). ``before`` has the keys' states after earlier rows, as
+    :func:`keyed_states` gives them; running values then continue from there.
 
     The result keeps every input column and row. See the module docstring for
     how hot keys are handled.
@@ -339,69 +316,34 @@ def rolling(
         raise ValueError("rolling() is a batch operator; use eddy.streaming for streams")
     keys = _as_list(key)
     order = _as_list(order)
-    split = split_on or order[0]
-    if not isinstance(df.schema[split].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        raise TypeError(f"split column {split!r} must be integral")
-
-    comps: list[tuple[str, str, _Component]] = []
-    for name, agg in aggs.items():
-        for comp in agg.components(order):
-            comps.append((name, f"__s_{name}_{comp.suffix}", comp))
-
-    lifted = df.select("*", *[c.lift.alias(col) for _, col, c in comps])
-
-    plan = assign_blocks(lifted, keys, order, split, max_rows_per_task, max_broadcast_rows)
-
-    def finish(frame: DataFrame, state_col) -> DataFrame:
-        out = frame
-        for name, agg in aggs.items():
-            out = out.withColumn(name, agg.result(lambda suffix, n=name: state_col(n, suffix)))
-        helper = [c for c in out.columns if c.startswith("__")]
-        return out.drop(*helper)
-
-    if plan is None:
-        w = Window.partitionBy(*keys).orderBy(*sort_columns(order)).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        windowed = lifted.select(
-            *df.columns, *[_window_fn(c.kind, F.col(col)).over(w).alias(f"__r{col}") for _, col, c in comps]
-        )
-        return finish(windowed, lambda n, s: F.col(f"__r__s_{n}_{s}"))
-
-    blocked, n_blocks = plan
+    comps = _state_columns(aggs, order)
+    blocked = in_blocks(df.select("*", *[c.lift.alias(col) for col, c in comps]), keys, order, max_rows_per_task)
     block_keys = keys + ["__b"]
 
     w = Window.partitionBy(*block_keys).orderBy(*sort_columns(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     windowed = blocked.select(
-        *df.columns,
-        "__b",
-        *[_window_fn(c.kind, F.col(col)).over(w).alias(f"__r{col}") for _, col, c in comps],
+        *df.columns, "__b", *[_window_fn(c.kind, F.col(col)).over(w).alias(f"__r{col}") for col, c in comps]
     )
 
-    # Exclusive prefix totals per block of the hot keys.
-    totals = (
-        blocked.where("__hot")
-        .groupBy(*block_keys)
-        .agg(*[_window_fn(c.kind, F.col(col)).alias(f"__t{col}") for _, col, c in comps])
+    # Exclusive prefix totals per block: of the hot keys, or of all keys if they have states from before.
+    totals = (blocked.where("__hot") if before is None else blocked).groupBy(*block_keys).agg(
+        *[_window_fn(c.kind, F.col(col)).alias(col) for col, c in comps]
     )
+    if before is not None:
+        totals = totals.unionByName(before.withColumn("__b", F.lit(-1)))
     wp = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     prefix_keys = [f"__pk{i}" for i in range(len(block_keys))]
     prefix = totals.select(
         *[F.col(k).alias(p) for k, p in zip(block_keys, prefix_keys)],
-        *[_window_fn(c.kind, F.col(f"__t{col}")).over(wp).alias(f"__p{col}") for _, col, c in comps],
+        *[_window_fn(c.kind, F.col(col)).over(wp).alias(f"__p{col}") for col, c in comps],
     )
-    if n_blocks is not None and n_blocks <= max_broadcast_rows:
+    if before is None:
         prefix = F.broadcast(prefix)
     merged = windowed.join(prefix, _null_safe_on(windowed, prefix, list(zip(block_keys, prefix_keys))), "left")
-    kinds = {col: c.kind for _, col, c in comps}
-
-    def state_col(n, s):
-        col = f"__s_{n}_{s}"
-        return _merge(kinds[col], F.col(f"__p{col}"), F.col(f"__r{col}"))
-
-    return finish(merged, state_col)
+    kinds = {col: c.kind for col, c in comps}
+    return _with_results(merged, aggs, lambda col: _merge(kinds[col], F.col(f"__p{col}"), F.col(f"__r{col}")))
 
 
 def _carry_rolling(df, key, order, value, agg: RollingAgg, carry: str, **kw) -> DataFrame:
@@ -482,21 +424,19 @@ def rolling_min_by(df: DataFrame, key, order, value: str, best_prefix: str = "be
     return _rolling_best(df, key, order, value, False, best_prefix, **kw)
 
 
-def keyed_totals(df: DataFrame, key, order, aggs: dict[str, RollingAgg]) -> DataFrame:
-    """One row per key with each aggregate over all of the key's rows.
+def keyed_states(df: DataFrame, key, order, aggs: dict[str, RollingAgg], before: DataFrame | None = None) -> DataFrame:
+    """One row per key with the states of ``aggs`` after all of the key's rows, those counted in ``before`` included.
 
-    This is the last row of :func:`rolling` for each key, computed as a plain
-    GROUP BY: rows are combined map-side first, so a hot key costs one partial
-    state per input partition rather than one task holding all its rows.
+    A plain GROUP BY: rows are combined map-side first, so a hot key costs one
+    partial state per input partition rather than one task holding all its rows.
     """
     keys, order = _as_list(key), _as_list(order)
-    comps = []
-    for name, agg in aggs.items():
-        for comp in agg.components(order):
-            comps.append((name, f"__s_{name}_{comp.suffix}", comp))
-    lifted = df.select(*keys, *[c.lift.alias(col) for _, col, c in comps])
-    grouped = lifted.groupBy(*keys).agg(*[_window_fn(c.kind, F.col(col)).alias(col) for _, col, c in comps])
-    out = grouped
-    for name, agg in aggs.items():
-        out = out.withColumn(name, agg.result(lambda s, n=name: F.col(f"__s_{n}_{s}")))
-    return out.drop(*[col for _, col, _ in comps])
+    comps = _state_columns(aggs, order)
+    merge = [_window_fn(c.kind, F.col(col)).alias(col) for col, c in comps]
+    states = df.select(*keys, *[c.lift.alias(col) for col, c in comps]).groupBy(*keys).agg(*merge)
+    return states if before is None else states.unionByName(before).groupBy(*keys).agg(*merge)
+
+
+def keyed_totals(df: DataFrame, key, order, aggs: dict[str, RollingAgg]) -> DataFrame:
+    """One row per key with each aggregate over all of the key's rows: the last row of :func:`rolling` for each key."""
+    return _with_results(keyed_states(df, key, order, aggs), aggs, F.col)

@@ -87,7 +87,7 @@ def latest_max_by_key(decoded: DataFrame) -> DataFrame:
     keyed = keep_where(
         decoded, F.col("ok") & F.col("key").isNotNull(), ["partition", "offset", "key", "timestamp", "temperature"]
     )
-    return rolling_latest_max(keyed, "key", ["partition", "offset"], "temperature", split_on="offset")
+    return rolling_latest_max(keyed, "key", ["partition", "offset"], "temperature")
 
 
 def rolling_latest_max_kafka(spark: SparkSession, folder: str) -> DataFrame:

@@ -163,7 +163,7 @@ def sensor_reduce_job(spark: SparkSession, folder: str) -> DataFrame:
     Bad lines are left out. The timestamp is the line's own. Each result is
     printed under ``reduceStream``.
     """
-    df = rolling_latest_max(file_readings(spark, folder), "id", LINE_KEYS, "temperature", split_on="line_no")
+    df = rolling_latest_max(file_readings(spark, folder), "id", LINE_KEYS, "temperature")
     return print_rows(df, [("reduceStream", sensor_reading_text())], "sensor-reduce").select(*READING_OUT)
 
 
@@ -201,7 +201,7 @@ def sensor_alarm_job(spark: SparkSession, folder: str) -> DataFrame:
     lines = sensor_log(spark, folder).distinct()
     df = keep_where(parsed_readings(lines), F.col("ok"), READING_OUT)
     high = above("temperature", 30.0)
-    df = rolling(df.withColumn("other", (~high).cast("double")), "id", LINE_KEYS, {"run": Sum("other")}, split_on="line_no")
+    df = rolling(df.withColumn("other", (~high).cast("double")), "id", LINE_KEYS, {"run": Sum("other")})
     runs = df.where(high).groupBy("id", "run").agg(
         F.min(F.struct(*LINE_KEYS, "timestamp")).alias("first"),
         F.max(F.struct(*LINE_KEYS, "timestamp")).alias("last"),
@@ -229,7 +229,7 @@ def printed_readings(df: DataFrame) -> DataFrame:
     under ``合流``, and the reading with its sensor's highest temperature so far
     under ``reduceStream``.
     """
-    df = rolling(df, "id", LINE_KEYS, {"highest": Max("temperature")}, split_on="line_no")
+    df = rolling(df, "id", LINE_KEYS, {"highest": Max("temperature")})
     texts = [*branch_lines(), (F.lit("reduceStream"), sensor_reading_text("highest"))]
     rows = [F.struct(label.alias("label"), F.concat(label, F.lit("> "), text).alias("line")) for label, text in texts]
     return df.select(F.inline(F.array(*rows)))

@@ -30,9 +30,9 @@ def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
     return word_tokens(spark, folder).withColumn("one", F.lit(1))
 
 
-def running_count(tokens: DataFrame, order: list[str], split_on: str | None = None, **kw) -> DataFrame:
+def running_count(tokens: DataFrame, order: list[str], **kw) -> DataFrame:
     """Add ``cnt``: occurrences of the same word at or before each row, in ``order``."""
-    out = rolling(tokens, "word", order, {"cnt": Count()}, split_on=split_on, **kw)
+    out = rolling(tokens, "word", order, {"cnt": Count()}, **kw)
     return out
 
 
@@ -64,7 +64,7 @@ def documents_lines(spark: SparkSession, folder: str) -> DataFrame:
 def documents_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word count over the lines of documents, ordered by doc_id, line_no, pos."""
     tokens = tokenize(documents_lines(spark, folder), "line", ["doc_id", "line_no"])
-    out = running_count(tokens, ["doc_id", "line_no", "pos"], split_on="doc_id")
+    out = running_count(tokens, ["doc_id", "line_no", "pos"])
     return out.select("doc_id", "line_no", "pos", "word", "cnt")
 
 

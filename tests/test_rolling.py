@@ -3,6 +3,7 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from eddy.operators import rolling as R
 from eddy.plans.sensors import all_rolling_aggregates, latest_state, latest_state_by_value
@@ -93,8 +94,8 @@ def test_hot_keys_split_matches_single_pass(spark):
     rows += [(400 + i, r[1], r[2], r[3]) for i, r in enumerate(ODD)]
     df = spark.createDataFrame(rows, SCHEMA)
     plain = all_rolling_aggregates(df, ["seq"])
-    for bcast in (10_000, 1):
-        split = all_rolling_aggregates(df, ["seq"], max_rows_per_task=16, max_broadcast_rows=bcast)
+    for rows in (16, 3, 1):
+        split = all_rolling_aggregates(df, ["seq"], max_rows_per_task=rows)
         assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
 
 
@@ -127,12 +128,13 @@ def test_property_matches_python_fold(spark, items):
     assert got == _fold(rows)
 
 
-def test_plan_has_no_python_and_one_exchange(spark):
+def test_rows_are_shuffled_once_without_python(spark):
     df = spark.createDataFrame(SENSOR_FILE, SCHEMA)
     out = all_rolling_aggregates(df, ["seq"])
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "SinglePartition" not in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert len(out.collect()) == len(SENSOR_FILE)
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Final Plan" in plan and "Python" not in plan and "Join" not in plan
+    assert plan.count("Exchange") == 1
 
 
 def test_key_by_places_keys_together(spark):
@@ -152,7 +154,7 @@ def test_key_by_places_keys_together(spark):
 
 
 def test_hot_keys_with_leading_order_column(spark):
-    # Keys spread over several files; order is (path, line_no), split on line_no.
+    # Keys spread over several files; order is (path, line_no).
     rows = []
     for f in range(4):
         for n in range(1, 60):
@@ -161,14 +163,14 @@ def test_hot_keys_with_leading_order_column(spark):
     rows.append(("file-9", 1, "hot", None, None))
     df = spark.createDataFrame(rows, "path string, line_no bigint, id string, timestamp bigint, temperature double")
     order = ["path", "line_no"]
-    plain = R.rolling_latest_max(df, "id", order, "temperature", split_on="line_no")
-    split = R.rolling_latest_max(df, "id", order, "temperature", split_on="line_no", max_rows_per_task=10)
+    plain = R.rolling_latest_max(df, "id", order, "temperature")
+    split = R.rolling_latest_max(df, "id", order, "temperature", max_rows_per_task=10)
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
 
     from eddy.functions.udfs import reduce_by_key
     from eddy.plans.udfs import latest_max
 
-    folded = reduce_by_key(df, "id", order, latest_max, associative=True, split_on="line_no", max_rows_per_task=10)
+    folded = reduce_by_key(df, "id", order, latest_max, associative=True, max_rows_per_task=10)
     assert folded.exceptAll(plain).count() == 0 and plain.exceptAll(folded).count() == 0
 
 
@@ -183,16 +185,37 @@ def test_sum_keeps_small_digits(spark):
 
 
 @pytest.mark.parametrize("order", [["seq"], ["path", "seq"]])
-def test_blocks_follow_row_counts(spark, order):
-    # Wide gaps in the order, and rows spread over 200 files.
-    rows = [(f"file-{i % 200:03d}", i * 1_000_000, "hot" if i % 10 else "cold", float(i % 13)) for i in range(5000)]
+@pytest.mark.parametrize("far", [0, 1 << 60])
+def test_blocks_follow_row_counts(spark, order, far):
+    """Whatever the gaps in the order: rows spread over 200 files, and one far-off value."""
+    from eddy.functions.udfs import reduce_by_key
+    from eddy.plans.udfs import latest_max
+
+    rows = [(f"file-{i % 200:03d}", i * 1000, "hot" if i % 10 else "cold", float(i % 13)) for i in range(20_000)]
+    rows.append(("file-000", far + 1, "hot", 99.0))
     df = spark.createDataFrame(rows, "path string, seq bigint, id string, temperature double")
-    frame, bound = R.assign_blocks(df, ["id"], order, "seq", max_rows_per_task=500)
-    sizes = [r["count"] for r in frame.where("__hot").groupBy("__b").count().collect()]
-    assert sum(sizes) == 4500 and len(sizes) <= bound <= 10 and max(sizes) < 1000
-    plain = R.rolling_latest_max(df, "id", order, "temperature", split_on="seq")
-    split = R.rolling_latest_max(df, "id", order, "temperature", split_on="seq", max_rows_per_task=500)
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    frame = R.in_blocks(df, ["id"], order, max_rows_per_task=2500)
+    sizes = {(r["id"], r["__b"], r["__hot"]): r["count"] for r in frame.groupBy("id", "__b", "__hot").count().collect()}
+    assert sizes[("cold", 0, False)] == 2000 and sum(sizes.values()) == 20_001
+    assert len(sizes) > 6 and max(sizes.values()) < 5000
+    plain = R.rolling_latest_max(df, "id", order, "temperature")
+    split = R.rolling_latest_max(df, "id", order, "temperature", max_rows_per_task=2500)
+    folded = reduce_by_key(df.withColumn("timestamp", F.lit(1)), "id", order, lambda a, b: latest_max(a, b) | {"path": b.get("path")}, associative=True, max_rows_per_task=2500)
+    for other in (split, folded.select(split.columns) if "path" in order else split):
+        assert plain.exceptAll(other).count() == 0 and other.exceptAll(plain).count() == 0
+
+
+def test_number_of_blocks_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(R, "MAX_SAMPLED", 640)
+    df = spark.range(20_000).selectExpr("id seq", "'hot' id", "id % 7 temperature")
+    sizes = [r["count"] for r in R.in_blocks(df, ["id"], ["seq"], max_rows_per_task=100).groupBy("__b").count().collect()]
+    assert sum(sizes) == 20_000 and len(sizes) <= 11
+
+
+def test_nothing_runs_while_a_query_is_built(spark):
+    boom = F.raise_error(F.lit("a row was read")).cast("double")
+    df = spark.createDataFrame(SENSOR_FILE, SCHEMA).withColumn("temperature", boom)
+    assert all_rolling_aggregates(df, ["seq"]).columns
 
 
 def test_latest_state_needs_no_sort(spark):
