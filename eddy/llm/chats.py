@@ -60,7 +60,7 @@ def measured(turns: DataFrame, tokens) -> DataFrame:
     clean = turns.select("conv_id", "turn", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")])
     sized = clean.withColumn("size", tokens(F.col("text")) + MARKS).withColumn("tie", F.xxhash64("role", "text"))
     opening = First({"size": F.when(F.col("role") == "system", F.col("size")).otherwise(0)})
-    placed = rolling(sized, "conv_id", ["turn", "tie"], {"end": Total("size"), "opening": opening}, split_on="turn")
+    placed = rolling(sized, "conv_id", ["turn", "tie"], {"end": Total("size"), "opening": opening})
     start = F.col("end") - F.col("size")
     return placed.select(
         "conv_id", "role", "text", start.alias("start"), "end", F.col("opening.size").alias("system"), (start < F.col("opening.size")).alias("opens")
