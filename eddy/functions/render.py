@@ -20,18 +20,37 @@ def _text(c) -> Column:
 
 
 def shortest_double(value: Column) -> Column:
-    """A double as text.
+    """A double as text with the fewest digits that read back as the same double.
 
-    Spark's cast writes one digit too many for some doubles in ``E`` form.
-    Sixteen digits are then tried, and kept if they read back as the same double.
+    Spark's cast writes too many digits for some doubles in ``E`` form. Where it
+    writes 16 or more, or the double is near the smallest one, the digits are
+    taken as a whole number and shortened by one more digit, up or down, for as
+    long as the result reads back.
     """
     text = value.cast("string")
-    digits = F.regexp_replace(F.format_string("%.15e", value), r"\.?0*e", "e")
-    parts = F.split(digits, "e")
-    mantissa = F.when(parts[0].contains("."), parts[0]).otherwise(F.concat(parts[0], F.lit(".0")))
-    short = F.concat(mantissa, F.lit("E"), F.get(parts, F.lit(1)).try_cast("int").cast("string"))
-    better = text.contains("E") & (F.length(short) < F.length(text)) & (short.try_cast("double") == value)
-    return F.when(better, short).otherwise(text)
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", "")
+    power = F.substring_index(text, "E", -1).try_cast("int") - F.length(digits) + 1
+    written = lambda number, power: F.concat(number.cast("string"), F.lit("E"), power.cast("string"))
+
+    def shorter(best: Column, cut: Column) -> Column:
+        kept = F.length(digits) - cut
+        down = F.substr(digits, F.lit(1), kept).try_cast("long")
+        after = F.substr(digits, kept + 1, F.lit(1)) >= "5"
+        reads_back = lambda number: F.when(written(number, power + cut).try_cast("double") == F.abs(value), number)
+        near, far = F.when(after, down + 1).otherwise(down), F.when(after, down).otherwise(down + 1)
+        found = F.when(best["more"], F.coalesce(reads_back(near), reads_back(far)))
+        number = F.coalesce(found, best["number"])
+        return F.struct(number.alias("number"), F.when(found.isNull(), best["power"]).otherwise(power + cut).alias("power"), found.isNotNull().alias("more"))
+
+    def spelled(best: Column) -> Column:
+        all_digits = best["number"].cast("string")
+        rest = F.regexp_replace(F.substr(all_digits, F.lit(2)), "0+$", "")
+        mantissa = F.concat(F.left(all_digits, F.lit(1)), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+        return F.concat(F.when(value < 0, "-").otherwise(""), written(mantissa, best["power"] + F.length(all_digits) - 1))
+
+    whole = F.struct(digits.try_cast("long").alias("number"), power.alias("power"), F.lit(True).alias("more"))
+    long = text.contains("E") & ((F.length(text) > 18) | (F.abs(value) < 1e-307))
+    return F.when(long, F.aggregate(F.sequence(F.lit(1), F.lit(17)), whole, shorter, spelled)).otherwise(text)
 
 
 def record_text(type_name: str, fields: list[tuple[str, str, bool]]) -> Column:

@@ -82,12 +82,15 @@ def kafka_reject_report(spark: SparkSession, folder: str) -> DataFrame:
 def latest_max_by_key(decoded: DataFrame) -> DataFrame:
     """Per parsed, keyed message: its key, own timestamp and the key's highest temperature so far.
 
-    Order within a key is (partition, offset); hot keys are split on offset.
+    Order within a key is (partition, offset).
     """
-    keyed = keep_where(
-        decoded, F.col("ok") & F.col("key").isNotNull(), ["partition", "offset", "key", "timestamp", "temperature"]
-    )
-    return rolling_latest_max(keyed, "key", ["partition", "offset"], "temperature")
+    return rolling_latest_max(keyed_readings(decoded), "key", ["partition", "offset"], "temperature")
+
+
+def keyed_readings(decoded: DataFrame) -> DataFrame:
+    """The readings of messages that have a key."""
+    columns = ["partition", "offset", "key", "timestamp", "temperature"]
+    return keep_where(decoded, F.col("ok") & F.col("key").isNotNull(), columns)
 
 
 def rolling_latest_max_kafka(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,7 +135,7 @@ def rolling_latest_max(spark: SparkSession, folder: str) -> DataFrame:
 # -- all aggregates side by side ------------------------------------------------
 
 
-def _all_aggregates(order: list[str], scale: int | None, best: str) -> dict[str, R.RollingAgg]:
+def all_aggregates(order: list[str], scale: int | None = None, best: str = "seq") -> dict[str, R.RollingAgg]:
     return {
         "first_timestamp": R.First({"t": F.col("timestamp")}),
         "running_sum": R.Sum(VALUE, scale),
@@ -152,9 +152,12 @@ def all_rolling_aggregates(df: DataFrame, order: list[str], scale: int | None =
     All aggregates share one window specification, so Spark plans a single
     exchange, sort and window for them.
     """
-    aggs = _all_aggregates(order, scale, best)
-    out = R.rolling(df, KEY, order, aggs, **kw)
-    return out.select(
+    return aggregates_view(R.rolling(df, KEY, order, all_aggregates(order, scale, best), **kw), best)
+
+
+def aggregates_view(rolled: DataFrame, best: str = "seq") -> DataFrame:
+    """Plain columns of the running values of :func:`all_aggregates`."""
+    return rolled.select(
         "seq",
         "id",
         "timestamp",

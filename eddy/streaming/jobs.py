@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eddy.functions.parse import keep_where
 from eddy.functions.text import tokenize
-from eddy.plans.kafka import TOPIC, decoded_readings, kafka_lines
+from eddy.operators.rolling import ArgBest, Count, First, Max, Sum
+from eddy.plans.kafka import TOPIC, decoded_readings, kafka_lines, keyed_readings
 from eddy.plans.lines import parsed_readings, with_output
-from eddy.plans.sensors import high_temp_warnings, latest_state
+from eddy.plans.sensors import aggregates_view, all_aggregates, high_temp_warnings, latest_state
 from eddy.operators.routing import tag_by_threshold
 from eddy.sources.kafka import read_kafka
 from eddy.sources.text_files import read_lines
-from eddy.streaming.state import rolling_stream, running_counts
+from eddy.streaming.state import rolling_batches
 
+BatchWriter = Callable[[DataFrame, int], None]
 DEFAULT_TRIGGER = {"processingTime": "6 seconds"}
 
 
@@ -137,64 +138,52 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 # -- job definitions ---------------------------------------------------------------------
 
 
-def rolling_readings(readings: DataFrame) -> DataFrame:
-    """All rolling aggregates per sensor on a stream of readings, one row per reading."""
-    return rolling_stream(readings, "id", ["seq"], "temperature", "timestamp", best="seq")
+def rolling_readings(out: str, states: str, **kw) -> BatchWriter:
+    """All rolling aggregates per sensor, one row per reading of the stream, as the batch job gives them."""
+    write = per_batch_folders(out)
+    return rolling_batches("id", ["seq"], all_aggregates(["seq"]), states, lambda df, n: write(aggregates_view(df), n), **kw)
 
 
-def rolling_aggregates_view(rolled: DataFrame) -> DataFrame:
-    """Columns of the batch ``rolling_all_aggregates`` job from :func:`rolling_readings`."""
-    return rolled.select(
-        "seq",
-        "id",
-        "timestamp",
-        "first_timestamp",
-        "running_sum",
-        "running_max",
-        "running_min",
-        F.col("max_by_best").alias("max_by_seq"),
-        F.col("min_by_best").alias("min_by_seq"),
-    )
-
-
-def latest_max_view(rolled: DataFrame) -> DataFrame:
+def rolling_latest_max(out: str, states: str, **kw) -> BatchWriter:
     """Each reading's own timestamp with its sensor's highest temperature so far."""
-    return rolled.select("seq", "id", "timestamp", F.col("running_max").alias("temperature"))
+    write = per_batch_folders(out)
+    view = lambda df: df.select("seq", "id", "timestamp", F.col("highest").alias("temperature"))
+    return rolling_batches("id", ["seq"], {"highest": Max("temperature")}, states, lambda df, n: write(view(df), n), **kw)
 
 
-def rolling_sum_view(rolled: DataFrame) -> DataFrame:
+def rolling_sum(out: str, states: str, **kw) -> BatchWriter:
     """The running sum per reading, carrying the sensor's first timestamp."""
-    return rolled.select(
-        "seq", "id", F.col("first_timestamp").alias("timestamp"), F.col("running_sum").alias("temperature")
-    )
+    write = per_batch_folders(out)
+    aggs = {"first": First({"timestamp": F.col("timestamp")}), "total": Sum("temperature")}
+    view = lambda df: df.select("seq", "id", "first.timestamp", F.col("total").alias("temperature"))
+    return rolling_batches("id", ["seq"], aggs, states, lambda df, n: write(view(df), n), **kw)
 
 
-def max_by_view(rolled: DataFrame) -> DataFrame:
+def rolling_max_by(out: str, states: str, **kw) -> BatchWriter:
     """The record holding the sensor's highest temperature so far, per reading."""
-    return rolled.select(
-        "seq",
-        "id",
-        F.col("max_by_best").alias("best_seq"),
-        F.col("max_by_timestamp").alias("timestamp"),
-        F.col("running_max").alias("temperature"),
-    )
+    write = per_batch_folders(out)
+    record = {"best_seq": F.col("seq"), "timestamp": F.col("timestamp"), "temperature": F.col("temperature")}
+    view = lambda df: df.select("seq", "id", "best.*")
+    return rolling_batches("id", ["seq"], {"best": ArgBest("temperature", record)}, states, lambda df, n: write(view(df), n), **kw)
 
 
-def kafka_latest_max(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
+def kafka_latest_max(out: str, states: str, topic: str = TOPIC, **kw) -> BatchWriter:
     """Per parsed, keyed message of a Kafka stream: key, own timestamp and the key's highest temperature.
 
     Order within a key is (partition, offset); a key stays in one partition.
     """
-    decoded = decoded_readings(messages, topic)
-    keyed = keep_where(decoded, F.col("ok") & F.col("key").isNotNull(), decoded.columns)
-    rolled = rolling_stream(keyed, "key", ["partition", "offset"], "temperature", "timestamp", best="offset")
-    return rolled.select("partition", "offset", "key", "timestamp", F.col("running_max").alias("temperature"))
+    write = per_batch_folders(out)
+    rows = lambda messages: keyed_readings(decoded_readings(messages, topic))
+    view = lambda df: df.withColumn("temperature", F.col("highest")).drop("highest")
+    order = ["partition", "offset"]
+    return rolling_batches("key", order, {"highest": Max("temperature")}, states, lambda df, n: write(view(df), n), rows, **kw)
 
 
-def running_word_counts(lines: DataFrame, order: str = "line_id", value: str = "value") -> DataFrame:
+def running_word_counts(write: BatchWriter, states: str, order: str = "line_id", value: str = "value", **kw) -> BatchWriter:
     """``(order, pos, word, cnt)`` for every word on a stream of lines, counts continuing across batches."""
-    tokens = tokenize(lines.select(order, value), value, [order])
-    return running_counts(tokens, "word", [order, "pos"]).select(order, "pos", "word", "cnt")
+    rows = lambda lines: tokenize(lines.select(order, value), value, [order])
+    put = lambda df, n: write(df.select(order, "pos", "word", "cnt"), n)
+    return rolling_batches("word", [order, "pos"], {"cnt": Count()}, states, put, rows, **kw)
 
 
 def word_count_updates(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -237,6 +226,16 @@ def tagged(readings: DataFrame) -> DataFrame:
     return tag_by_threshold(readings, "temperature", 30.0)
 
 
+def count_lines(counts: DataFrame) -> DataFrame:
+    """``(word,count)`` lines."""
+    return counts.select(F.concat(F.lit("("), "word", F.lit(","), F.col("cnt").cast("string"), F.lit(")")).alias("value"))
+
+
+def print_counts(counts: DataFrame, batch_id: int) -> None:
+    """Print ``(word,count)`` lines to the console."""
+    count_lines(counts).write.format("console").option("truncate", "false").mode("append").save()
+
+
 def socket_word_count(
     spark: SparkSession, host: str, port: int, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -245,18 +244,8 @@ def socket_word_count(
     Lines are ordered by arrival time. Checkpoints are taken with every
     micro-batch (every 6 seconds by default).
     """
-    lines = socket_lines(spark, host, port)
-    tokens = tokenize(lines, "value", ["timestamp"])
-    counted = running_counts(tokens, "word", ["timestamp", "pos"])
-    return (
-        counted.select(F.concat(F.lit("("), "word", F.lit(","), F.col("cnt").cast("string"), F.lit(")")).alias("value"))
-        .writeStream.format("console")
-        .option("checkpointLocation", checkpoint)
-        .option("truncate", "false")
-        .outputMode("append")
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
-    )
+    count = running_word_counts(print_counts, f"{checkpoint}/counts", order="timestamp")
+    return start_batches(socket_lines(spark, host, port), count, checkpoint, trigger)
 
 
 def latest_updates(updates: DataFrame, key: str, by: str) -> DataFrame:

@@ -1,243 +1,81 @@
-"""Stateful streaming operators: rolling aggregates and running counts per key.
+"""Rolling aggregates on streams: one output row per input row, continuing across micro-batches.
 
 Structured Streaming rejects row-frame windows on streams, and a streaming
 ``groupBy().count()`` emits once per key per micro-batch rather than once per
-row. These operators therefore keep one accumulator per key in the state
-store (``applyInPandasWithState``, no timeout, no expiry) and emit one row
-per input row, in append mode. Within a micro-batch a key's rows arrive
-unordered and possibly in several chunks; they are gathered and sorted by the
-order columns before folding, so a stream equals the batch result whenever
-micro-batches arrive in order. A key's rows of one micro-batch are held in
-memory: bound micro-batches with ``maxFilesPerTrigger`` or
-``maxOffsetsPerTrigger``.
-
-The state is a JSON document per key: floats round-trip exactly (NaN
-included) and sums are kept as exact decimals. Output doubles travel with a
-NaN flag, because pandas would otherwise turn NaN into NULL on the way back.
+row. A micro-batch, however, is an ordinary table. It is rolled up by
+:func:`eddy.operators.rolling.rolling`, which splits a key that holds most of it
+across tasks, and goes on from the keys' states after the batch before.
+
+States are Parquet tables in a folder of the job. Batch ``n`` writes the states
+of the keys it has seen to ``batch_id=n``, and every 32nd batch those of all
+keys, so a batch reads one full table and some small ones. It reads those of
+earlier batches only, and replaces its own: a batch that is run again after a
+failure gives the same rows and states. Folders older than the last full table
+are not read again and may be deleted.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType(), True)])
-_NAN_SUFFIX = "__nan"
-
-
-def _num(v):
-    """A pandas cell as a Python value: None for missing."""
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def _int(v):
-    """A cell of an integral column, which travels as text, as int or None."""
-    return None if v is None else int(v)
-
-
-def _greater(a: float, b: float) -> bool:
-    """a > b with NaN above every number."""
-    if math.isnan(a):
-        return not math.isnan(b)
-    if math.isnan(b):
-        return False
-    return a > b
-
-
-class _Rolling:
-    """Running count, first value, exact sum, max, min and their earliest holders."""
-
-    def __init__(self, scale: int | None, doc: dict | None):
-        self.exact = scale is None
-        self.q = Decimal(1).scaleb(-6 if scale is None else -scale)
-        d = doc or {}
-        self.n = d.get("n", 0)
-        self.first = d.get("first")  # [order values, ts]
-        self.dec = Decimal(d.get("dec", "0"))
-        self.big = d.get("big", 0.0)
-        self.nval = d.get("nval", 0)
-        self.nnan = d.get("nnan", 0)
-        self.pinf = d.get("pinf", 0)
-        self.ninf = d.get("ninf", 0)
-        self.mx = d.get("mx")  # [value, best, ts]
-        self.mn = d.get("mn")
 
-    def doc(self) -> str:
-        return json.dumps(
-            {
-                "n": self.n,
-                "first": self.first,
-                "dec": str(self.dec),
-                "big": self.big,
-                "nval": self.nval,
-                "nnan": self.nnan,
-                "pinf": self.pinf,
-                "ninf": self.ninf,
-                "mx": self.mx,
-                "mn": self.mn,
-            }
-        )
+from eddy.operators.rolling import (
+    DEFAULT_MAX_ROWS_PER_TASK,
+    RollingAgg,
+    _as_list,
+    _null_safe_on,
+    keyed_states,
+    rolling,
+)
 
-    def add(self, t, best, ts) -> None:
-        self.n += 1
-        if self.first is None:
-            self.first = [ts]
-        if t is None:
-            return
-        self.nval += 1
-        if math.isnan(t):
-            self.nnan += 1
-        elif math.isinf(t):
-            if t > 0:
-                self.pinf += 1
-            else:
-                self.ninf += 1
-        elif abs(t) < 1e21:
-            dec = Decimal(repr(t)).quantize(self.q, rounding=ROUND_HALF_UP)
-            self.dec += dec
-            if self.exact:
-                self.big += t - float(dec)
-        else:
-            self.big += t
-        if self.mx is None or _greater(t, self.mx[0]):
-            self.mx = [t, best, ts]
-        if self.mn is None or _greater(self.mn[0], t):
-            self.mn = [t, best, ts]
+#: Every so many batches, the states of all keys are written anew.
+FULL_EVERY = 32
 
-    def total(self):
-        if self.nval == 0:
-            return None
-        if self.nnan or (self.pinf and self.ninf):
-            return math.nan
-        if self.pinf:
-            return math.inf
-        if self.ninf:
-            return -math.inf
-        has_dec = self.nval - self.nnan - self.pinf - self.ninf > 0
-        return float(self.dec) + self.big if has_dec else self.big
 
-
-ROLLING_COLUMNS = [
-    ("first_timestamp", T.LongType()),
-    ("running_sum", T.DoubleType()),
-    ("running_max", T.DoubleType()),
-    ("running_min", T.DoubleType()),
-    ("max_by_best", T.LongType()),
-    ("max_by_timestamp", T.LongType()),
-    ("min_by_best", T.LongType()),
-    ("min_by_timestamp", T.LongType()),
-]
-_DOUBLE_OUT = ["running_sum", "running_max", "running_min"]
-
-
-def rolling_stream(
-    df: DataFrame, key: str, order: list[str], value: str, timestamp: str, best: str, scale: int | None = None
-) -> DataFrame:
-    """Rolling aggregates of ``value`` per ``key`` on a stream, one output row per input row.
-
-    Output: ``order`` columns, ``key``, ``timestamp`` (the row's own), then
-    ``first_timestamp`` (the key's first row), ``running_sum`` (see
-    :class:`eddy.operators.rolling.Sum`), ``running_max``, ``running_min``,
-    and for the earliest holders of the maximum and minimum their ``best``
-    column and timestamp. NULL values are skipped; NaN is above every number.
-    """
-    in_cols = list(dict.fromkeys(order + [best, timestamp, value]))
-    integral = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
-    whole = {c for c in in_cols if isinstance(df.schema[c].dataType, integral) and c != value}
-    # pandas would widen integers beside a NULL to doubles and change large ones.
-    prepared = df.select(
-        key, *[F.col(c).cast("string").alias(c) if c in whole else F.col(c) for c in in_cols], F.col(value).isNull().alias("__vnull")
-    )
-    fields = [df.schema[c] for c in order] + [df.schema[key], df.schema[timestamp]]
-    out_fields = []
-    for name, dtype in ROLLING_COLUMNS:
-        out_fields.append(T.StructField(name, dtype, True))
-        if name in _DOUBLE_OUT:
-            out_fields.append(T.StructField(name + _NAN_SUFFIX, T.BooleanType(), True))
-    out_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields] + out_fields)
-
-    def update(keys, pdfs: Iterator[pd.DataFrame], state):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        for c in whole:
-            pdf[c] = pd.array([_int(v) for v in pdf[c]], dtype="Int64")
-        pdf = pdf.sort_values(order, kind="stable", na_position="last")
-        acc = _Rolling(scale, json.loads(state.get[0]) if state.exists else None)
-        out: dict[str, list] = {f.name: [] for f in out_schema.fields}
-        k = keys[0]
-        cols = {c: [None if v is pd.NA else v for v in pdf[c].tolist()] for c in pdf.columns}
-        for i in range(len(pdf)):
-            r = {c: v[i] for c, v in cols.items()}
-            t = None if r["__vnull"] else float(r[value])
-            ts = _int(r[timestamp])
-            acc.add(t, _int(r[best]), ts)
-            for c in order:
-                out[c].append(_int(r[c]) if c in whole else _num(r[c]))
-            out[key].append(k)
-            out[timestamp].append(ts)
-            out["first_timestamp"].append(acc.first[0])
-            doubles = {
-                "running_sum": acc.total(),
-                "running_max": None if acc.mx is None else acc.mx[0],
-                "running_min": None if acc.mn is None else acc.mn[0],
-            }
-            for name, v in doubles.items():
-                nan = v is not None and math.isnan(v)
-                out[name].append(None if nan else v)
-                out[name + _NAN_SUFFIX].append(nan)
-            out["max_by_best"].append(None if acc.mx is None else acc.mx[1])
-            out["max_by_timestamp"].append(None if acc.mx is None else acc.mx[2])
-            out["min_by_best"].append(None if acc.mn is None else acc.mn[1])
-            out["min_by_timestamp"].append(None if acc.mn is None else acc.mn[2])
-        state.update((acc.doc(),))
-        yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields], dtype=object)
-
-    applied = prepared.groupBy(key).applyInPandasWithState(
-        update, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    restored = []
-    for f in out_schema.fields:
-        if f.name.endswith(_NAN_SUFFIX):
-            continue
-        if f.name in _DOUBLE_OUT:
-            restored.append(
-                F.when(F.col(f.name + _NAN_SUFFIX), F.lit(float("nan"))).otherwise(F.col(f.name)).alias(f.name)
-            )
-        else:
-            restored.append(F.col(f.name))
-    return applied.select(*restored)
-
-
-def running_counts(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Add ``cnt``, the running number of rows per ``key`` in ``order``, on a stream.
-
-    One count per key is kept with no expiry, so counts continue across
-    micro-batches and restarts.
+def states_before(spark: SparkSession, folder: str, batch_id: int, keys: list[str]) -> DataFrame | None:
+    """Each key's state after the batch before ``batch_id``, or ``None`` for the first batch."""
+    if batch_id == 0:
+        return None
+    last_full = (batch_id - 1) // FULL_EVERY * FULL_EVERY
+    tables = [spark.read.parquet(f"{folder}/batch_id={i}").withColumn("__batch", F.lit(i)) for i in range(last_full, batch_id)]
+    known = tables[0]
+    for table in tables[1:]:
+        known = known.unionByName(table)
+    states = [c for c in known.columns if c not in keys and c != "__batch"]
+    latest = known.groupBy(*keys).agg(F.max_by(F.struct(*states), "__batch").alias("__latest"))
+    return latest.select(*keys, *[F.col("__latest").getField(c).alias(c) for c in states])
+
+
+def rolling_batches(
+    key,
+    order,
+    aggs: dict[str, RollingAgg],
+    states: str,
+    write: Callable[[DataFrame, int], None],
+    rows: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds running values of ``aggs`` to the rows of each micro-batch.
+
+    ``rows`` makes the rows out of a micro-batch and ``write`` stores them with
+    their running values; it must replace what it wrote for the same batch id.
+    The keys' states go to the folder ``states``. The result equals that of
+    :func:`eddy.operators.rolling.rolling` over all rows whenever micro-batches
+    arrive in order.
     """
-    cols = list(dict.fromkeys(order + [key]))
-    out_schema = T.StructType(
-        [T.StructField(c, df.schema[c].dataType, True) for c in cols] + [T.StructField("cnt", T.LongType(), True)]
-    )
-
-    def update(keys, pdfs: Iterator[pd.DataFrame], state):
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="stable")
-        before = int(state.get[0]) if state.exists else 0
-        out = pdf[cols].astype(object).copy()
-        out["cnt"] = range(before + 1, before + 1 + len(pdf))
-        state.update((str(before + len(pdf)),))
-        yield out
-
-    return df.select(*cols).groupBy(key).applyInPandasWithState(
-        update, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    keys = _as_list(key)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        new = rows(batch).persist()
+        known = before = states_before(batch.sparkSession, states, batch_id, keys)
+        if known is not None:
+            seen = new.select(*[F.col(k).alias(f"__seen{i}") for i, k in enumerate(keys)]).distinct()
+            before = known.join(seen, _null_safe_on(known, seen, [(k, f"__seen{i}") for i, k in enumerate(keys)]), "left_semi")
+        write(rolling(new, keys, order, aggs, max_rows_per_task=max_rows_per_task, before=before), batch_id)
+        after = keyed_states(new, keys, order, aggs, before if batch_id % FULL_EVERY else known)
+        after.write.mode("overwrite").parquet(f"{states}/batch_id={batch_id}")
+        new.unpersist()
+
+    return update

@@ -142,3 +142,22 @@ def test_shortest_doubles(spark):
     values = {7.327801014093555e18: "7.327801014093555E18", 2e23: "2.0E23", 1e7: "1.0E7", 35.8: "35.8", 1.25e-5: "1.25E-5", float("inf"): "Infinity", -2e23: "-2.0E23"}
     df = spark.createDataFrame([(v,) for v in [*values, None]], "v double")
     assert [r[0] for r in df.select(shortest_double(F.col("v"))).collect()] == [*values.values(), None]
+
+
+def test_random_doubles_have_the_digits_of_repr(spark):
+    import math
+    import random
+    import struct
+
+    from eddy.functions.render import shortest_double
+
+    rng = random.Random(1)
+    values = [struct.unpack("d", rng.randbytes(8))[0] for _ in range(60_000)] + [rng.uniform(-1, 1) * 10.0 ** rng.randint(-12, 25) for _ in range(60_000)]
+    values = [v for v in values if math.isfinite(v)]
+    digits = lambda text: text.lower().split("e")[0].replace(".", "").replace("-", "").strip("0")
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = df.select("v", shortest_double(F.col("v"))).collect()
+    wrong = [(v, t) for v, t in got if len(digits(t)) != len(digits(repr(v))) or float(t) != v]
+    assert not wrong, (len(wrong), wrong[:10])
+    # Where two texts are equally short, the other one may be chosen.
+    assert sum(digits(t) != digits(repr(v)) for v, t in got) < len(got) / 1000
