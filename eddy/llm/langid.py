@@ -1,7 +1,8 @@
 """Language identification in two steps: the language's family, then the language within it.
 
-Both steps weigh hashed letter groups with linear support vector machines, one
-for each pair of classes. They are trained on a bounded sample of labelled rows.
+Both steps weigh hashed letter groups with linear support vector machines: one
+for each family against the rest, and one for each pair of languages in a family.
+They are trained on a bounded sample of labelled rows.
 """
 
 from __future__ import annotations
@@ -32,9 +33,9 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 
 UNDETERMINED = "und"
 BUCKETS = 4096
-#: Labelled rows to learn from, for each language, and the number of languages: the bounds of the training sample.
+#: Labelled rows to learn from, for each language and in all: the bounds of the training sample. Many languages share the latter.
 SAMPLE_PER_LANGUAGE = 600
-LANGUAGES = 100
+SAMPLE = 20_000
 BATCH = 500
 
 LETTER = regex.compile(r"\p{L}")
@@ -48,7 +49,7 @@ def letters_only(text: str) -> bytes:
 
 
 def profile(text: str) -> np.ndarray:
-    """Shares of all groups of one to three bytes, hashed into ``BUCKETS``, as a vector of length one."""
+    """Shares of all groups of one to three bytes, hashed into ``BUCKETS``, as a vector of length one; then a constant."""
     octets = np.frombuffer(b" " + letters_only(text) + b" ", dtype=np.uint8)
     counts = np.zeros(BUCKETS, dtype=np.int64)
     for start in range(0, len(octets), 1 << 20):
@@ -60,7 +61,49 @@ def profile(text: str) -> np.ndarray:
             mixed = (code + np.uint32(size << 24)) * np.uint32(2654435761)
             counts += np.bincount(mixed >> np.uint32(20), minlength=BUCKETS)
     weights = np.sqrt(counts)
-    return (weights / np.sqrt(max(1.0, counts.sum()))).astype(np.float32)
+    return np.append(weights / np.sqrt(max(1.0, counts.sum())), 1).astype(np.float32)
+
+
+def machine(rows: np.ndarray, here: np.ndarray, there: np.ndarray, steps: int = 1500, keep: float = 1e-4) -> np.ndarray:
+    """Weights that part the rows ``here`` from those ``there``: the hinge loss, minimized by averaged stochastic subgradient steps."""
+    rng = np.random.default_rng(0)
+    w = np.zeros(rows.shape[1])
+    mean = np.zeros_like(w)
+    sign = np.repeat([1.0, -1.0], 16)
+    for step in range(1, steps + 1):
+        x = rows[np.concatenate([rng.choice(side, 16) for side in (here, there)])]
+        wrong = (x @ w) * sign < 1
+        rate = 1 / (keep * (step + 1000))
+        w += rate * ((sign * wrong) @ x / len(x) - keep * w)
+        mean += (w - mean) * (2 / (step + 1))
+    return mean.astype(np.float32)
+
+
+def chances(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How surely each machine (column) puts each row on its first side, from 0 to 1."""
+    return 1 / (1 + np.exp(-np.clip(2 * rows @ weights.T, -30, 30)))
+
+
+@dataclass
+class FamilyMachines:
+    """Linear support vector machines, one for each of ``classes`` against all others."""
+
+    classes: list[str]
+    weights: np.ndarray  # classes x features
+
+    @classmethod
+    def fit(cls, rows: np.ndarray, labels: np.ndarray) -> FamilyMachines:
+        classes = sorted(set(labels))
+        if len(classes) == 1:
+            return cls(classes, np.zeros((1, rows.shape[1]), dtype=np.float32))
+        return cls(classes, np.array([machine(rows, np.flatnonzero(labels == c), np.flatnonzero(labels != c)) for c in classes]))
+
+    def predict(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index of the surest class, and a confidence from 0 to 1."""
+        if len(self.classes) == 1:
+            return np.zeros(len(rows), dtype=np.int64), np.ones(len(rows))
+        sure = chances(rows, self.weights)
+        return sure.argmax(axis=1), sure.max(axis=1)
 
 
 @dataclass
@@ -68,36 +111,19 @@ class PairwiseMachines:
     """Linear support vector machines, one for each pair of ``classes``."""
 
     classes: list[str]
-    weights: np.ndarray  # pairs x (features + 1)
+    weights: np.ndarray  # pairs x features
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, steps: int = 1500, keep: float = 1e-4) -> PairwiseMachines:
-        """Minimize the hinge loss of each pair by averaged stochastic subgradient steps."""
+    def fit(cls, rows: np.ndarray, labels: np.ndarray) -> PairwiseMachines:
         classes = sorted(set(labels))
-        rows = np.hstack([rows, np.ones((len(rows), 1), dtype=np.float32)])
-        weights = []
-        for a, b in combinations(classes, 2):
-            rng = np.random.default_rng(0)
-            sides = [np.flatnonzero(labels == a), np.flatnonzero(labels == b)]
-            w = np.zeros(rows.shape[1])
-            mean = np.zeros_like(w)
-            sign = np.repeat([1.0, -1.0], 16)
-            for step in range(1, steps + 1):
-                x = rows[np.concatenate([rng.choice(side, 16) for side in sides])]
-                wrong = (x @ w) * sign < 1
-                rate = 1 / (keep * (step + 1000))
-                w += rate * ((sign * wrong) @ x / len(x) - keep * w)
-                mean += (w - mean) * (2 / (step + 1))
-            weights.append(mean)
+        weights = [machine(rows, np.flatnonzero(labels == a), np.flatnonzero(labels == b)) for a, b in combinations(classes, 2)]
         return cls(classes, np.array(weights, dtype=np.float32).reshape(len(weights), rows.shape[1]))
 
     def predict(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of the class with most wins (then margin), and a confidence from 0 to 1."""
         won = np.zeros((len(rows), len(self.classes)))
         sure = np.ones((len(rows), len(self.classes)))
-        margins = rows @ self.weights[:, :-1].T + self.weights[:, -1] if len(self.weights) else np.zeros((len(rows), 0))
-        for k, (a, b) in enumerate(combinations(range(len(self.classes)), 2)):
-            p = 1 / (1 + np.exp(-np.clip(2 * margins[:, k], -30, 30)))
+        for (a, b), p in zip(combinations(range(len(self.classes)), 2), chances(rows, self.weights).T, strict=True):
             won[:, a] += (p >= 0.5) + p * 1e-3
             won[:, b] += (p < 0.5) + (1 - p) * 1e-3
             sure[:, a] = np.minimum(sure[:, a], p)
@@ -110,7 +136,7 @@ class PairwiseMachines:
 class LanguageModel:
     """Machines that tell families apart, and for each family those for its languages."""
 
-    families: PairwiseMachines | None
+    families: FamilyMachines | None
     languages: dict[str, PairwiseMachines]
 
     @classmethod
@@ -119,7 +145,7 @@ class LanguageModel:
             return cls(None, {})
         family = np.array([FAMILY_OF.get(x, x) for x in languages], dtype=object)
         within = {f: PairwiseMachines.fit(rows[family == f], languages[family == f]) for f in set(family)}
-        return cls(PairwiseMachines.fit(rows, family), within)
+        return cls(FamilyMachines.fit(rows, family), within)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and confidence of each text; ``und`` and 0 without a letter or without training rows."""
@@ -143,16 +169,16 @@ def held_out(key: Column, parts: int, part: int) -> Column:
 
 
 def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``docs`` (text, lang): about ``per_language`` rows of each of the ``LANGUAGES`` most frequent languages.
+    """Learn from ``docs`` (text, lang): about ``per_language`` rows of each language, but ``SAMPLE`` in all at most.
 
-    Rows are picked by a hash of their text. Rows without a language, a text or a letter teach nothing.
+    Rows are picked by a hash of their text. Languages are learned while each can have four rows, the most frequent first. Rows without a language, a text or a letter teach nothing.
     """
     usable = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(SAMPLE // 4).collect()
     if not counts:
         return LanguageModel(None, {})
-    parts = 1 << 20
-    share = F.create_map(*[x for r in counts for x in (F.lit(r["lang"]), F.lit(int(per_language * parts / r["count"]) + 1))])
+    parts, per_language = 1 << 40, min(per_language, SAMPLE // len(counts))
+    share = F.create_map(*[x for r in counts for x in (F.lit(r["lang"]), F.lit(min(parts, int(per_language * parts / r["count"]) + 1)))])
     picked = usable.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < share[F.col("lang")])
 
     @F.pandas_udf("binary")
@@ -163,7 +189,7 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
     if sample.empty:
         return LanguageModel(None, {})
     sample = sample.assign(profile=sample["profile"].map(bytes)).sort_values(["lang", "profile"])
-    rows = np.frombuffer(b"".join(sample["profile"]), dtype=np.float16).reshape(len(sample), BUCKETS)
+    rows = np.frombuffer(b"".join(sample["profile"]), dtype=np.float16).reshape(len(sample), BUCKETS + 1)
     return LanguageModel.fit(rows.astype(np.float32), sample["lang"].to_numpy())
 
 

@@ -6,7 +6,7 @@ gets the smallest id that its links reach.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -120,7 +120,7 @@ def forest(prints: np.ndarray, max_distance: int) -> np.ndarray:
         while len(frontier) and left.any():
             reached = np.zeros(len(prints), dtype=bool)
             for at in range(0, len(frontier), 256):
-                reached |= within(planes, prints[frontier[at : at + 256]], varying, max_distance)[: len(prints)]
+                reached |= within(planes, prints[frontier[at : at + 256]], left, varying, max_distance)
             frontier = np.flatnonzero(reached & left)
             left[frontier] = False
             found.append((prints[frontier], np.full(len(frontier), prints[start])))
@@ -134,29 +134,37 @@ def bit_planes(prints: np.ndarray) -> np.ndarray:
     return np.packbits(np.unpackbits(octets, axis=1).T.copy(), axis=1).view(np.uint64)
 
 
-def within(planes: np.ndarray, queries: np.ndarray, varying: list[int], max_distance: int) -> np.ndarray:
-    """Whether each fingerprint in ``planes`` lies within ``max_distance`` of any query.
+def within(planes: np.ndarray, queries: np.ndarray, left: np.ndarray, varying: Iterable[int], max_distance: int) -> np.ndarray:
+    """Whether each fingerprint in ``planes`` that is still ``left`` lies within ``max_distance`` of any query.
 
     Distances of 64 fingerprints grow at once in carry-save counters of a few
-    bits. They start so high that they overflow just beyond ``max_distance``.
-    The block is left as soon as all of its counters have overflowed.
+    bits. They start so high that they overflow just beyond ``max_distance``. A
+    block of 64 is dropped once all of its counters have overflowed, and no more
+    planes are read when no block is left.
     """
     size = (max_distance + 1).bit_length()
     first = (1 << size) - 1 - max_distance
-    shape = (len(queries), planes.shape[1])
     full = np.uint64(0xFFFFFFFFFFFFFFFF)
-    counters = [np.full(shape, full if first >> j & 1 else 0, dtype=np.uint64) for j in range(size)]
-    over = np.zeros(shape, dtype=np.uint64)
+    blocks, near = np.arange(planes.shape[1]), np.zeros(planes.shape[1], dtype=np.uint64)
+    # Those found before, such as the queries themselves, need no distance.
+    wanted = np.zeros(64 * len(blocks), dtype=bool)
+    wanted[: len(left)] = left
+    over = np.tile(~np.packbits(wanted).view(np.uint64), (len(queries), 1))
+    counters = [np.full(over.shape, full if first >> j & 1 else 0, dtype=np.uint64) for j in range(size)]
     unsigned = queries.astype(np.uint64)
-    for step, p in enumerate(varying, 1):
+    for step, p in enumerate(varying):
+        if step % 8 == 0:
+            live = (over != full).any(axis=0)
+            blocks, over, counters = blocks[live], over[:, live], [c[:, live] for c in counters]
+            if not len(blocks):
+                break
         ones = (unsigned >> np.uint64(BITS - 1 - p)) & np.uint64(1)
-        carry = planes[p][None, :] ^ (ones * full)[:, None]
+        carry = planes[p, blocks][None, :] ^ (ones * full)[:, None]
         for j, counter in enumerate(counters):
             counters[j], carry = counter ^ carry, counter & carry
         over |= carry
-        if step % 8 == 0 and (over == full).all():
-            break
-    return np.unpackbits(np.bitwise_or.reduce(~over, axis=0).view(np.uint8)).astype(bool)
+    near[blocks] = np.bitwise_or.reduce(~over, axis=0)
+    return np.unpackbits(near.view(np.uint8))[: len(left)].astype(bool)
 
 
 def _masks(free: int, fixed: int, max_distance: int) -> list[int]:

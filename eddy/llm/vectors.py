@@ -131,7 +131,7 @@ def similar_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
 def similar_in_length(rows: DataFrame, size: int, count: int, labels: int, similarity: float) -> DataFrame:
     """Return ``(vec_id, n_links, component_id)`` for ``count`` usable vectors that all have ``size`` numbers."""
     distinct = stored(rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vectors")
-    parts = 1 << 20
+    parts = 1 << 40
     share = int(SAMPLE * parts / count) + 1
     sample = distinct.where(F.pmod(F.xxhash64("embedding"), F.lit(parts)) < share).select("embedding").toArrow()
     learned = np.array(sample.column(0).to_pylist(), dtype=np.float64).reshape(-1, size)

@@ -37,3 +37,14 @@ def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "--", None)], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in langid.with_language(docs, langid.fit_languages(docs)).collect()] == ["und", "und"]
     assert [r.doc_id for r in langid.identified_only(docs).collect()] == [1]
+
+
+def test_all_languages_are_learned(spark, monkeypatch):
+    """Also rare ones among many, from a sample with a bound for all together."""
+    monkeypatch.setattr(langid, "SAMPLE", 1300)
+    words = lambda i: f"{chr(97 + i % 26) * 3}{chr(97 + i // 26) * 2} {chr(97 + i % 13) * 2}{chr(98 + i // 13) * 3} "
+    rows = [(words(i) * 9 + "x" * k, f"l{i:03d}") for i in range(130) for k in range(10)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    got = langid.with_language(docs, langid.fit_languages(docs)).collect()
+    assert len({r.lang_pred for r in got}) == 130
+    assert sum(r.lang_pred == r.lang for r in got) > 0.95 * len(got)

@@ -38,6 +38,18 @@ def test_fingerprint_matches_bit_counts():
         assert got % 2**64 == plain_fingerprint(text), text
 
 
+def test_far_groups_are_abandoned_early():
+    prints = np.random.default_rng(2).integers(-(2**63), 2**63, 1000)
+    planes, left = simhash.bit_planes(prints), np.ones(1000, dtype=bool)
+    left[7] = False
+    order = iter(range(64))
+    assert not simhash.within(planes, prints[[7]], left, order, 2).any()
+    assert next(order) < 50  # the planes after this one were never read
+    near = prints[7] ^ np.array([0, 1, 3, 7])
+    found = simhash.within(simhash.bit_planes(near), prints[[7]], np.ones(4, dtype=bool), range(64), 2)
+    assert found.tolist() == [True, True, True, False]
+
+
 def test_groups_match_brute_force_and_hot_groups_are_divided(spark, monkeypatch):
     rng = random.Random(5)
     prints = set()
@@ -66,7 +78,7 @@ def test_other_radii():
     rng = np.random.default_rng(1)
     prints = np.unique(rng.integers(0, 2**12, 300).astype(np.int64))
     for radius in (0, 1, 3, 5):
-        hit = simhash.within(simhash.bit_planes(prints), prints[:1], list(range(64)), radius)[: len(prints)]
+        hit = simhash.within(simhash.bit_planes(prints), prints[:1], np.ones(len(prints), dtype=bool), range(64), radius)
         assert hit.tolist() == [int(p ^ prints[0]).bit_count() <= radius for p in prints]
 
 
