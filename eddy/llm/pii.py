@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm.columns import grams, let, words_of
+from eddy.llm.columns import PART, before_each, grams, let, words_of
 from eddy.session import read_table, stored
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -37,21 +37,41 @@ FULL = 1000
 MATCHES = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
+def last_part(text: Column) -> Column:
+    """The end of a text that surely holds its last words whole."""
+    return let(F.right(text, F.lit(80)), lambda end: F.when(F.size(words_of(end)) > CONTEXT_WORDS, end).otherwise(text))
+
+
 def located(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern`` from left to right, with places in characters and what stands just before."""
+    """All matches of ``pattern`` from left to right, with places in characters and the text that holds the last words before."""
 
     def place(matches: Column, gaps: Column) -> Column:
-        def add(done: Column, i: Column) -> Column:
-            start = done["at"] + F.length(gaps[i])
-            end = start + F.length(matches[i])
-            found = F.struct(start.alias("start"), end.alias("end"), matches[i].alias("value"), F.substring(gaps[i], -80, 80).alias("before"))
-            return F.struct(end.alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
+        # One gap more than there are matches; its length is null here and counts for none.
+        lengths = F.zip_with(matches, gaps, lambda m, gap: (F.length(m) + F.length(gap)).cast("long"))
+
+        def one(before: Column, m: Column, i: Column) -> Column:
+            start = (before[i] + F.length(gaps[i])).cast("int")
+            # A match is a word at least, so two of them and the texts between are enough.
+            back = lambda k: F.when(i >= k, F.concat(last_part(F.get(gaps, i - k)), F.get(matches, i - k)))
+            words = let(last_part(gaps[i]), lambda near: F.when(F.size(words_of(near)) > CONTEXT_WORDS, near).otherwise(F.concat_ws("", back(2), back(1), near)))
+            return F.struct(start.alias("start"), (start + F.length(m)).alias("end"), m.alias("value"), words.alias("before"))
+
+        return let(before_each(lengths, F.lit(0).cast("long"), lambda a, b: a + b), lambda before: F.transform(matches, lambda m, i: one(before, m, i)))
 
-        first = F.struct(F.lit(0).alias("at"), F.array().cast(MATCHES).alias("found"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), first, add, lambda done: done["found"])
+    found = lambda m: let(F.split(text, pattern, -1), lambda gaps: place(m, gaps))
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.when(F.size(m) > 0, found(m)).otherwise(F.array().cast(MATCHES)))
 
-    some = lambda m: F.when(F.size(m) > 0, let(F.split(text, pattern, -1), lambda gaps: place(m, gaps))).otherwise(F.array().cast(MATCHES))
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), some)
+
+def apart_from(matches: Column, settled: Column) -> Column:
+    """The matches that overlap none of ``settled``, which are in order and do not overlap themselves."""
+
+    def search(powers: Column) -> Column:
+        # A binary search for the last settled match that starts before the end of this one.
+        begun = lambda m: F.aggregate(powers, F.lit(0), lambda n, p: F.when(F.get(settled, n + p - 1)["start"] < m["end"], n + p).otherwise(n))
+        return F.filter(matches, lambda m: ~F.coalesce(F.get(settled, begun(m) - 1)["end"] > m["start"], F.lit(False)))
+
+    powers = F.transform(F.sequence(F.floor(F.log2(F.size(settled))).cast("int"), F.lit(0)), lambda i: F.pow(F.lit(2), i).cast("int"))
+    return F.when(F.size(settled) == 0, matches).otherwise(let(powers, search))
 
 
 def valid(kind: str, value: Column) -> Column:
@@ -115,9 +135,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", row_key(docs, "doc_id", "text").alias("row_key"))
     rows = rows.withColumns({kind: located(text, pattern) for kind, pattern in PATTERNS.items()}).withColumn("unknown", located(text, CANDIDATE))
     # What has the form of a rule's data is settled, whether the rule accepted it or not.
-    settled = F.concat(*KINDS)
-    overlaps = lambda m: F.exists(settled, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
-    rows = rows.select("doc_id", "row_key", *[accepted(kind).alias(kind) for kind in KINDS], F.filter("unknown", lambda m: ~overlaps(m)).alias("unknown"))
+    for kind in KINDS:
+        rows = rows.withColumn("unknown", apart_from(F.col("unknown"), F.col(kind)))
+    rows = rows.select("doc_id", "row_key", *[accepted(kind).alias(kind) for kind in KINDS], "unknown")
     base = F.array_sort(F.concat(*[spans(F.col(kind), k) for k, kind in enumerate(KINDS)]))
     seen = F.concat(*[in_context(F.col(kind), k) for k, kind in enumerate([*KINDS, "unknown"])])
     found = stored(rows.select("doc_id", "row_key", base.alias("base"), seen.alias("seen")), "personal-data")
@@ -168,10 +188,31 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         *[count(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)],
         F.sha2(spans_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
-        spans_text(F.array_sort(F.array_union("base", "learned"))).alias("spans"),
+        spans_text(F.array_sort(F.concat("base", "learned"))).alias("spans"),
     )
 
 
+def named_spans(text: Column, found: Column) -> Column:
+    """The text with the kinds of spans in their place. Spans are in order of their starts and may overlap."""
+    names = F.array(*map(F.lit, KINDS))
+
+    def written(part: Column) -> Column:
+        """What stands before each span, and its kind. The text is cut once for all, as finding a place takes time."""
+        since, until = part[0]["since"], F.element_at(part, -1)["start"]
+        piece = lambda cut, s: F.concat(F.substring(cut, s["since"] - since + 1, s["start"] - s["since"]), F.lit("<"), names[s["kind"]], F.lit(">"))
+        return let(F.substring(text, since + 1, until - since), lambda cut: F.array_join(F.transform(part, lambda s: piece(cut, s)), ""))
+
+    def joined(done: Column) -> Column:
+        spans = F.transform(found, lambda s, i: F.struct(done[i].cast("int").alias("since"), s["start"].alias("start"), s["kind"].alias("kind")))
+        first = F.filter(spans, lambda s: s["start"] >= s["since"])  # the first of those that overlap
+        parts = lambda all_: F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / PART).cast("int")), lambda i: let(F.slice(all_, i * PART + 1, F.lit(PART)), written))
+        return let(first, lambda all_: F.array_join(parts(all_), ""))
+
+    ends = F.transform(found, lambda s: s["end"].cast("long"))
+    start = let(before_each(ends, F.lit(0).cast("long"), lambda a, b: F.greatest(a, b)), joined)
+    return F.concat(start, F.substring(text, F.array_max(ends).cast("int") + 1, F.length(text)))
+
+
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """Replace all personal data in ``text`` by its kind in angle brackets, such as ``<email>``.
 
@@ -179,20 +220,11 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     last one's end, under the first one's kind. Other columns stay, but for
     ``n_chars``, which follows the new text where there is such a column.
     """
-    found = find_personal_data(docs).select("row_key", F.array_sort(F.array_union("base", "learned")).alias("found"))
+    found = find_personal_data(docs).select("row_key", F.array_sort(F.concat("base", "learned")).alias("found"))
     found = found.where(F.size("found") > 0).dropDuplicates(["row_key"]).withColumnRenamed("row_key", "found_key")
     joined = docs.select(F.struct("*").alias("doc"), row_key(docs, "doc_id", "text").alias("row_key")).join(found, F.col("row_key") == F.col("found_key"), "left")
-    text, names = F.col("doc.text"), F.array(*map(F.lit, KINDS))
-
-    def add(done: Column, s: Column) -> Column:
-        fresh = s["start"] >= done["at"]
-        piece = F.concat(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("<"), names[s["kind"]], F.lit(">"))
-        parts = F.when(fresh, F.concat(done["parts"], F.array(piece))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), parts.alias("parts"))
-
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    end = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    clean = F.when(F.col("found").isNull(), text).otherwise(F.aggregate("found", first, add, end))
+    text = F.col("doc.text")
+    clean = F.when(F.col("found").isNull(), text).otherwise(named_spans(text, F.col("found")))
     columns = {c: F.col("doc")[c] for c in docs.columns} | {"text": clean}
     out = joined.select(*[value.alias(c) for c, value in columns.items()])
     if "n_chars" in docs.columns:

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 from eddy.llm import pii
 
@@ -68,6 +69,25 @@ def test_contexts_count_alike_among_many_others(spark):
     assert learned_values(spark, texts + others) == {"jan2"}
 
 
+def test_contexts_reach_across_identifiers_and_far_back(spark):
+    texts = [f"{i} please ask person{i}@mail.example.com" for i in range(5)]
+    texts += [f"{i} ref zz93a person{i}@mail.example.com" for i in range(5)]  # an identifier as the word before
+    texts += ["so please ask" + " -" * 100 + " jan2(at)mail", "a ref zz93a kim77"]
+    assert learned_values(spark, texts) == {"jan2", "kim77"}
+
+
+def test_many_identifiers_in_one_text(spark):
+    many = 60_000
+    text = " ".join(f"a{i}@b.cd 10.0.{i % 256}.1 k{i}x" for i in range(many // 2))
+    df = spark.createDataFrame([(1, text), (2, "x")], "doc_id long, text string")
+    began = time.perf_counter()
+    row = pii.find_personal_data(df).where("doc_id = 1").first()
+    assert len(row.base) == many and text[row.base[-1].start : row.base[-1].end] == f"10.0.{(many // 2 - 1) % 256}.1"
+    clean = pii.without_personal_data(df).where("doc_id = 1").first().text
+    assert clean == " ".join(f"<email> <ip> k{i}x" for i in range(many // 2))
+    assert time.perf_counter() - began < 120
+
+
 def test_long_chain_of_contexts(spark):
     # Each context holds three identifiers often, and rarely the three that the next context holds often.
     name = lambda k, j: f"person{j}@mail.example.com" if k == 0 else f"user{k}n{j}"
