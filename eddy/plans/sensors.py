@@ -246,6 +246,24 @@ def sensor_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     return latest_state_by_value(readings(spark, folder))
 
 
+def sensor_outlier_job(spark: SparkSession, folder: str, limit: float = 3.5) -> DataFrame:
+    """Readings far outside what their own sensor normally reports, such as those of a broken probe.
+
+    ``median`` is that of the sensor's temperatures and ``spread`` that of their
+    distances from it. A reading is an outlier if 0.6745 of its distance exceeds
+    ``limit`` spreads. Readings without an id or a finite temperature are left out.
+    """
+    t = F.col(VALUE)
+    known = readings(spark, folder).where(F.col("id").isNotNull() & t.isNotNull() & ~F.isnan(t) & (F.abs(t) < float("inf")))
+    # Equal temperatures are counted first, so that a hot sensor brings few rows to its medians.
+    counts = known.groupBy("id", VALUE).agg(F.count(F.lit(1)).alias("n"))
+    median = lambda of: F.percentile(of, F.lit(0.5), F.col("n"))
+    medians = counts.groupBy("id").agg(median(t).alias("median"))
+    spreads = counts.join(medians, "id").groupBy("id", "median").agg(median(F.abs(t - F.col("median"))).alias("spread"))
+    far = F.lit(0.6745) * F.abs(t - F.col("median")) > F.lit(limit) * F.col("spread")
+    return known.join(spreads, "id").where(far).select(*READING_COLUMNS, "median", "spread")
+
+
 # -- routing ---------------------------------------------------------------------
 
 
@@ -463,3 +481,10 @@ EVENTS_HIGH_TEMP_WARNINGS_SQL = f"""{_EVENT_READINGS}
 SELECT seq, id, CASE WHEN coalesce({_HIGH}, false) THEN temperature END AS temperature,
        CASE WHEN coalesce({_HIGH}, false) THEN 'high temp warning' ELSE 'normal' END AS status
 FROM r"""
+
+SENSOR_OUTLIER_JOB_SQL = """
+WITH r AS (SELECT * FROM sensor_readings WHERE id IS NOT NULL AND isfinite(temperature)),
+m AS (SELECT id, median(temperature) AS median FROM r GROUP BY id),
+s AS (SELECT id, median, median(abs(temperature - median)) AS spread FROM r JOIN m USING (id) GROUP BY id, median)
+SELECT seq, id, "timestamp", temperature, median, spread FROM r JOIN s USING (id)
+WHERE 0.6745 * abs(temperature - median) > 3.5 * spread"""

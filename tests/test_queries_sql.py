@@ -17,6 +17,7 @@ CASES = [
     (sensors.rolling_latest_max, sensors.ROLLING_LATEST_MAX_SQL),
     (sensors.rolling_all_aggregates, sensors.ROLLING_ALL_AGGREGATES_SQL),
     (sensors.sensor_latest_state, sensors.SENSOR_LATEST_STATE_SQL),
+    (sensors.sensor_outlier_job, sensors.SENSOR_OUTLIER_JOB_SQL),
     (sensors.route_main, sensors.ROUTE_MAIN_SQL),
     (sensors.route_side, sensors.ROUTE_SIDE_SQL),
     (sensors.split_by_filter_readings, sensors.SPLIT_BY_FILTER_SQL),
