@@ -62,13 +62,13 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
         "benchmark-items",
     )
     index = stored(items.select("item", "length", F.explode("wanted").alias("shingle")).distinct(), "benchmark-shingles")
-    small = index.count() <= BROADCAST_ROWS
-    near = (lambda df: F.broadcast(df)) if small else (lambda df: df)
+    if index.count() <= BROADCAST_ROWS:
+        index = F.broadcast(index)
 
     shingles = grams(words_of(F.col("text")), SHINGLE)
     texts = docs.select(document_key(docs).alias("doc_key"), "text")
     each = texts.select("doc_key", shingles.alias("shingles")).select("doc_key", F.size("shingles").alias("available"), F.posexplode("shingles").alias("at", "shingle"))
-    hits = each.join(near(index), "shingle").groupBy("doc_key", "item", "length", "available").agg(F.sort_array(F.collect_set("at")).alias("hits"))
+    hits = each.join(index, "shingle").groupBy("doc_key", "item", "length", "available").agg(F.sort_array(F.collect_set("at")).alias("hits"))
 
     # Similar enough windows hold this many shingles of the item at least.
     window = F.least("length", "available")
@@ -80,16 +80,18 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     windows = windows.select("doc_key", "length", "window", F.explode(F.array_distinct(F.array_compact(tried))).alias("start")).distinct()
     per_doc = stored(windows.groupBy("doc_key").agg(F.collect_list(F.struct("length", "window", "start")).alias("windows")), "benchmark-windows")
 
-    cut = docs.select("doc_id", "text", document_key(docs).alias("doc_key")).distinct().join(per_doc, "doc_key")
+    # Few documents have windows, so repeated rows are left out after the join.
+    cut = docs.select("doc_id", "text", document_key(docs).alias("doc_key")).join(per_doc, "doc_key").dropDuplicates(["doc_key", "doc_id"])
     cut = cut.select("doc_id", "doc_key", shingles.alias("shingles"), "windows")
     sliced = F.transform("windows", lambda w: F.struct(w["length"].alias("length"), w["start"].alias("start"), F.slice("shingles", w["start"] + 1, w["window"]).alias("found")))
     cut = cut.select("doc_id", "doc_key", F.inline(sliced))
     printed = stored(cut.withColumn("print", simhash(F.col("found"))), "benchmark-prints")
 
     ours = printed.select("length", "print").distinct().select("length", "print", F.inline(blocks(F.col("print"))))
-    theirs = items.select("item", "length", F.col("print").alias("item_print"), F.inline(blocks(F.col("print"))))
-    close = ours.join(near(theirs), ["length", "block", "bits"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    close = close.select("length", "print", "item").distinct().join(near(items.select("item", "item_id", "wanted")), "item")
+    # Stored, so that Spark knows their size and sends them to all tasks only if they are few.
+    theirs = stored(items.select("item", "length", F.col("print").alias("item_print"), F.inline(blocks(F.col("print")))), "benchmark-blocks")
+    close = ours.join(theirs, ["length", "block", "bits"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+    close = close.select("length", "print", "item").distinct().join(items.select("item", "item_id", "wanted"), "item")
     both = printed.join(close, ["length", "print"]).withColumn("shared", shared_weight(F.col("found"), F.col("wanted")))
     similarity = F.col("shared") / (F.size("found") + F.size("wanted") - F.col("shared"))
     return (
@@ -112,5 +114,5 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_benchmarks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Drop the documents that hold a benchmark text; all others stay as they are."""
-    found = benchmark_matches(docs, items).select(F.col("doc_key").alias("found_key")).distinct()
-    return docs.join(found, document_key(docs) == F.col("found_key"), "left_anti")
+    found = benchmark_matches(docs, items).select(F.col("doc_key").alias("found_key"), F.col("doc_id").alias("found_id")).distinct()
+    return docs.join(found, (document_key(docs) == F.col("found_key")) & docs["doc_id"].eqNullSafe(F.col("found_id")), "left_anti")
