@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eddy.session import read_table, stored
 
 #: Counters that a summary has room for. The number of parts follows from it.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 19
 #: Bits that say which runs are left, sent to every task. Where more runs are left than these can tell apart, more are counted.
 FILTER_BITS = 1 << 28
 #: Bits of a word's number within a task; three numbers make up a run.
@@ -28,9 +28,9 @@ WORD_BITS = 21
 #: Characters that are split into words at once.
 SLICE = 1 << 20
 #: Texts that are taken together.
-TEXTS = 500
+TEXTS = 250
 #: Runs that wait to be counted, and different runs and words that a task holds before it hands them on.
-WAITING, HELD, NAMED = 1 << 19, 1 << 20, 1 << 20
+WAITING, HELD, NAMED = 1 << 18, 1 << 19, 1 << 19
 
 #: The marks that part a text into pieces, all written as a comma; a tab is a space.
 PIECES = bytes.maketrans(b".;:!?\n\x0b\x0c\r\t", b",,,,,,,,, ")
