@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from eddy.functions.parse import keep_where, parse_readings
 from eddy.functions.text import labelled
+from eddy.operators.asof import join_latest
 from eddy.operators.rolling import rolling_latest_max
 from eddy.session import read_table
 from eddy.sources.kafka import decode_messages
 
 TOPIC = "plant-temperature"
+HUMIDITY_TOPIC = "plant-humidity"
 KAFKA_LABEL = "kafka"
 READING_OUT = ["partition", "offset", "id", "timestamp", "temperature"]
 
@@ -31,15 +33,16 @@ def decoded_readings(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
 
     ``reason`` is ``tombstone`` for a NULL value, else the parser's reason
     (``fields``, ``timestamp``, ``temperature``). ``value_valid`` tells whether
-    the bytes were valid UTF-8 before replacement.
+    the bytes were valid UTF-8 before replacement, and ``sent`` is the message's own time.
     """
-    decoded = decode_messages(messages, topic)
-    keep = ["partition", "offset", "key", "value", "value_valid"]
+    decoded = decode_messages(messages, topic).withColumnRenamed("timestamp", "sent")
+    keep = ["partition", "offset", "sent", "key", "value", "value_valid"]
     parsed = parse_readings(decoded, "value", keep)
     reason = F.when(F.col("value").isNull(), F.lit("tombstone")).otherwise(F.col("reason"))
     return parsed.select(
         "partition",
         "offset",
+        "sent",
         "key",
         "ok",
         "id",
@@ -79,6 +82,23 @@ def kafka_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def plant_climate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every temperature reading with the humidity last measured in the plant at that time.
+
+    Times are those that the sensors report. Any humidity sensor serves all
+    temperature sensors, however old its reading.
+    """
+    humidity = readings_of(decoded_readings(feed(spark, folder), HUMIDITY_TOPIC)).select(
+        "partition",
+        "offset",
+        "timestamp",
+        F.col("id").alias("humidity_id"),
+        F.col("timestamp").alias("humidity_timestamp"),
+        F.col("temperature").alias("humidity"),
+    )
+    return join_latest(decode_kafka_readings(spark, folder), humidity, "timestamp", ["partition", "offset"])
+
+
 def latest_max_by_key(decoded: DataFrame) -> DataFrame:
     """Per parsed, keyed message: its key, own timestamp and the key's highest temperature so far.
 

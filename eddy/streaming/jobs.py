@@ -18,13 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.text import tokenize
 from eddy.operators.rolling import ArgBest, Count, First, Max, Sum
-from eddy.plans.kafka import TOPIC, decoded_readings, kafka_lines, keyed_readings
+from eddy.functions.parse import keep_where
+from eddy.plans.kafka import TOPIC, decoded_readings, kafka_lines, keyed_readings, rejects_of
 from eddy.plans.lines import parsed_readings, with_output
 from eddy.plans.sensors import aggregates_view, all_aggregates, high_temp_warnings, latest_state
 from eddy.operators.routing import tag_by_threshold
 from eddy.sources.kafka import read_kafka
 from eddy.sources.text_files import read_lines
 from eddy.streaming.state import rolling_batches
+from eddy.streaming.store import keep_newest, stored_rows
 
 BatchWriter = Callable[[DataFrame, int], None]
 DEFAULT_TRIGGER = {"processingTime": "6 seconds"}
@@ -207,6 +209,31 @@ def decoded_outputs(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
     return with_output(decoded_readings(messages, topic))
 
 
+#: A stored reading's key, and what tells which message is newer.
+STORE_KEY, STORE_ORDER = ["id", "timestamp"], ["sent", "partition", "offset"]
+
+
+def sensor_store(store: str, rejects: str, topic: str = TOPIC) -> BatchWriter:
+    """Keep one reading per sensor and time in the folder ``store``, from the newest message for it.
+
+    Messages that give no reading go to the folder ``rejects``.
+    """
+    keep, set_aside = keep_newest(store, STORE_KEY, STORE_ORDER), per_batch_folders(rejects)
+
+    def update(messages: DataFrame, batch_id: int) -> None:
+        decoded = decoded_readings(messages, topic).persist()
+        set_aside(rejects_of(decoded), batch_id)
+        keep(keep_where(decoded, F.col("ok"), [*STORE_KEY, "temperature", *STORE_ORDER]), batch_id)
+        decoded.unpersist()
+
+    return update
+
+
+def stored_readings(spark: SparkSession, store: str) -> DataFrame:
+    """The readings that :func:`sensor_store` keeps, as they stand."""
+    return stored_rows(spark, store, STORE_KEY, STORE_ORDER).select("id", "timestamp", "temperature", "partition", "offset")
+
+
 def print_topic(
     spark: SparkSession, brokers: str, topic: str, group: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

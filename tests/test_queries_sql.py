@@ -2,7 +2,7 @@
 
 import pytest
 
-from eddy.plans import lines, records, sensors, words
+from eddy.plans import lines, records, sensors, students, words
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
@@ -47,6 +47,8 @@ CASES = [
     (words.documents_filter_contains, words.DOCUMENTS_FILTER_CONTAINS_SQL),
     (words.documents_running_word_count, words.DOCUMENTS_RUNNING_WORD_COUNT_SQL),
     (records.format_students, records.FORMAT_STUDENTS_SQL),
+    (students.student_register_job, students.STUDENT_REGISTER_JOB_SQL),
+    (students.student_register_rejects, students.STUDENT_REGISTER_REJECTS_SQL),
     (records.source_collection, records.SOURCE_COLLECTION_SQL),
     (records.source_elements, records.SOURCE_ELEMENTS_SQL),
 ]

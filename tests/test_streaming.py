@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from eddy.operators.rolling import Count, Sum
 from eddy.plans.sensors import all_rolling_aggregates
 from eddy.streaming import jobs as J
-from eddy.streaming import state
+from eddy.streaming import state, store
 
 SCHEMA = "seq bigint, id string, timestamp bigint, temperature double"
 ROWS = [
@@ -101,3 +101,16 @@ def test_large_integers_survive_beside_a_null(spark):
     assert sorted((r["seq"], r["timestamp"], r["running_sum"]) for r in got.collect()) == [
         (1, 9007199254740993, 1.0), (2, None, 3.0), (3, 9007199254740995, 3.0000004)
     ]
+
+
+def test_store_keeps_the_newest_row(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(store, "FULL_EVERY", 2)
+    schema = "id string, at long, sent int, value double"
+    parts = [[("a", 1, 5, 1.0), ("a", 1, 3, 2.0)], [("a", 1, 4, 3.0), (None, 1, 1, 4.0)], [("a", 1, 5, 1.0)], [], [("a", None, 1, None)], [("a", 1, 6, float("nan"))]]
+    update = store.keep_newest(str(tmp_path), ["id", "at"], ["sent"])
+    for i, part in enumerate(parts):
+        for _ in range(2):  # each batch is run again, as after a failure
+            update(spark.createDataFrame(part, schema), i)
+    got = store.stored_rows(spark, str(tmp_path), ["id", "at"], ["sent"]).collect()
+    assert {repr(tuple(r)) for r in got} == {"('a', 1, 6, nan)", "(None, 1, 1, 4.0)", "('a', None, 1, None)"}
+    assert len(got) == 3
