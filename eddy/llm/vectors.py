@@ -1,7 +1,9 @@
 """Near-duplicate vectors by cosine similarity within each label.
 
 Learned rotations turn vectors into balanced binary codes. Vectors that agree in
-a stretch of their codes are compared with their original values.
+a stretch of their codes meet in a table, to which only the codes are sent. Those
+that have a partner there with few differing bits are then compared by their
+original values.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ RECALL = 0.995
 LOAD = 64
 #: Vectors compared at once; larger groups are compared block by block.
 BLOCK = 1024
+#: Two hashes, together 128 bits, that stand for a label and vector.
+KEY = ["one", "two"]
 
 
 @dataclass
@@ -55,12 +59,19 @@ class Rotations:
             axes.append(directions.T @ turn)
         return cls(mean, np.array(axes))
 
+    def signs(self, rows: np.ndarray) -> np.ndarray:
+        """All code bits of each row."""
+        return np.concatenate([(rows - self.mean) @ a >= 0 for a in self.axes], axis=1)
+
     def keys(self, rows: np.ndarray, bits: int, tables: int) -> np.ndarray:
         """One key of ``bits`` code bits for each row and table."""
-        signs = np.concatenate([(rows - self.mean) @ a >= 0 for a in self.axes], axis=1)
-        per_code = self.axes.shape[2] // max(1, bits)
-        starts = [c * self.axes.shape[2] + k * bits for c in range(len(self.axes)) for k in range(per_code)][:tables]
-        return np.stack([signs[:, s : s + bits] @ (1 << np.arange(bits)) for s in starts], axis=1)
+        return keys_of(self.signs(rows), self.axes.shape[2], bits, tables)
+
+
+def keys_of(signs: np.ndarray, size: int, bits: int, tables: int) -> np.ndarray:
+    """The keys that stretches of ``bits`` code bits make; each code has ``size`` bits."""
+    starts = [c + k * bits for c in range(0, signs.shape[1], size) for k in range(size // max(1, bits))][:tables]
+    return np.stack([signs[:, s : s + bits] @ (1 << np.arange(bits)) for s in starts], axis=1)
 
 
 def agreement(rows: np.ndarray, similarity: float) -> np.ndarray:
@@ -102,6 +113,12 @@ def table_plan(size: int, count: int, labels: int, similarity: float, rows: np.n
     return bits, tables(bits), math.ceil(tables(bits) / (size // bits))
 
 
+def most_differing(size: int, similarity: float, rows: np.ndarray) -> float:
+    """Code bits, of ``size``, in which similar vectors hardly ever differ more: four deviations above the mean."""
+    differ = 1 - agreement(rows, similarity)
+    return float(np.quantile(size * differ + 4 * np.sqrt(size * differ * (1 - differ)), 1 - (1 - RECALL) / 10))
+
+
 def unit_rows(vectors: list) -> np.ndarray:
     rows = np.array(vectors, dtype=np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -130,77 +147,123 @@ def similar_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
 
 def similar_in_length(rows: DataFrame, size: int, count: int, labels: int, similarity: float) -> DataFrame:
     """Return ``(vec_id, n_links, component_id)`` for ``count`` usable vectors that all have ``size`` numbers."""
-    distinct = stored(rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vectors")
+    kind = rows.schema["embedding"].dataType.elementType
+    plain = F.transform("embedding", lambda x: F.when(x == 0, F.lit(0).cast(kind)).otherwise(x))  # -0.0 equals 0.0
+    rows = rows.withColumn("embedding", plain)
+    rows = rows.withColumns({"one": F.xxhash64("label", "embedding"), "two": F.xxhash64(F.lit(1), "label", "embedding")})
+    first = [F.first(c).alias(c) for c in ("label", "embedding")]
+    distinct = stored(rows.groupBy(*KEY).agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), *first), "vectors")
     parts = 1 << 40
     share = int(SAMPLE * parts / count) + 1
-    sample = distinct.where(F.pmod(F.xxhash64("embedding"), F.lit(parts)) < share).select("embedding").toArrow()
+    sample = distinct.where(F.pmod("one", F.lit(parts)) < share).select("embedding").toArrow()
     learned = np.array(sample.column(0).to_pylist(), dtype=np.float64).reshape(-1, size)
     learned = learned[np.lexsort(learned.T[:1])] if len(learned) else learned
     learned = unit_rows(learned) if len(learned) else learned
     bits, tables, codes = table_plan(size, count, labels, similarity, learned)
     rotations = Rotations.fit(learned, codes)
+    meeting = Meeting(size, bits, tables, codes * size, similarity, most_differing(codes * size, similarity, learned))
 
-    @F.pandas_udf("array<int>")
-    def keys(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(rotations.keys(unit_rows(batch.tolist()), bits, tables).astype(np.int32)))
+    @F.pandas_udf("code binary, keys array<int>")
+    def coded(batch: pd.Series) -> pd.DataFrame:
+        signs = rotations.signs(unit_rows(batch.tolist()))
+        keys = keys_of(signs, size, bits, tables).astype(np.int32)
+        return pd.DataFrame({"code": [c.tobytes() for c in np.packbits(signs, axis=1)], "keys": list(keys)})
 
-    keyed = stored(distinct.withColumn("keys", keys("embedding")), "vector-keys")
-    pairs = keyed.select("first_id", "copies", "label", "embedding", "keys", F.posexplode("keys").alias("place", "key"))
+    keyed = stored(distinct.select(*KEY, "label", coded("embedding").alias("coded")).select(*KEY, "label", "coded.*"), "vector-codes")
+    pairs = keyed.select(*KEY, "label", "code", F.posexplode("keys").alias("place", "key"))
     # Each large group falls into parts, and every two parts meet in a group of their own.
     sizes = pairs.groupBy("label", "place", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("first_id"), F.coalesce("parts", F.lit(1))).cast("int")
+    part = F.pmod("two", F.coalesce("parts", F.lit(1))).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1), lambda other: F.struct(F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
     met = pairs.join(sizes, ["label", "place", "key"], "left").withColumn("part", part)
-    met = met.select("label", "place", "key", "part", "first_id", "copies", "embedding", "keys", F.inline(meets))
-    group = ["label", "place", "key", "low", "high"]
-    member = F.struct("first_id", "copies", "part", "embedding", "keys")
-    groups = met.groupBy(group).agg(F.collect_list(member).alias("members")).where(F.size("members") > 1)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                place, low, high, members = (batch.column(k)[i] for k in range(4))
-                yield linked(members.values, place.as_py(), low.as_py() == high.as_py(), similarity)
-
-    found = stored(groups.select("place", "low", "high", "members").mapInArrow(compare, "id long, links long, root long"), "vector-links")
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    met = met.select("label", "place", "key", *KEY, "part", "code", F.inline(meets))
+    groups = met.groupBy("label", "place", "key", "low", "high").agg(F.collect_list(F.struct(*KEY, "part", "code")).alias("members"))
+    groups = groups.where(F.size("members") > 1).select(F.monotonically_increasing_id().alias("meeting"), "place", (F.col("low") == F.col("high")).alias("same"), "members")
+    near = stored(groups.mapInArrow(meeting.candidates, "meeting long, place int, same boolean, one long, two long, part int, code binary"), "vector-meetings")
+
+    member = F.struct(*KEY, "part", "code", "first_id", "copies", "embedding")
+    groups = near.join(distinct, KEY).groupBy("meeting", "place", "same").agg(F.collect_list(member).alias("members"))
+    found = stored(groups.mapInArrow(meeting.links, "one long, two long, id long, links long, root long"), "vector-links")
+    links = found.groupBy(*KEY).agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    groups = distinct.join(links, F.col("first_id") == F.col("id"), "left").join(roots, F.col("first_id") == F.col("node"), "left")
-    groups = groups.select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "first_id").alias("component_id"))
-    return rows.join(groups, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
-
+    groups = distinct.select(*KEY, "first_id", "copies").join(links, KEY, "left").join(roots, F.col("first_id") == F.col("node"), "left")
+    groups = groups.select(*KEY, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "first_id").alias("component_id"))
+    return rows.select("vec_id", *KEY).join(groups, KEY).select("vec_id", "n_links", "component_id")
 
-def linked(members: pa.StructArray, place: int, same: bool, similarity: float) -> pa.RecordBatch:
-    """Links among the members of a group: their number for each vector, and a root that joins what is linked.
 
-    A pair is counted only in the first table that brings it together, and, where
-    two parts of a larger group meet, only if it has one vector in each.
-    """
-    ids = members.field("first_id").to_numpy()
-    copies, part = members.field("copies").to_numpy(), members.field("part").to_numpy()
-    rows = unit_rows(members.field("embedding").flatten().to_numpy().reshape(len(ids), -1))
-    keys = members.field("keys").flatten().to_numpy().reshape(len(ids), -1)
-    near = rows @ rows.T >= similarity
-    np.fill_diagonal(near, False)
-    if not same:
-        near &= part[:, None] != part[None, :]
-    if near.any():
-        for earlier in range(place):
-            near &= keys[:, earlier][:, None] != keys[:, earlier][None, :]
-    linked_ = np.flatnonzero(near.any(axis=1))
+@dataclass
+class Meeting:
+    """Compares vectors that share a table's key: first by their codes, then by their values."""
+
+    size: int
+    bits: int
+    tables: int
+    code_bits: int
+    similarity: float
+    most_differing: float
+
+    def signs(self, members: pa.StructArray) -> np.ndarray:
+        codes = np.frombuffer(b"".join(members.field("code").to_pylist()), np.uint8).reshape(len(members), -1)
+        return np.unpackbits(codes, axis=1, count=self.code_bits)
+
+    def counted_here(self, near: np.ndarray, members: pa.StructArray, signs: np.ndarray, place: int, same: bool) -> np.ndarray:
+        """Of the pairs ``near``, those that no earlier table brings together.
+
+        Where two parts of a larger group meet, a pair has one vector in each.
+        """
+        np.fill_diagonal(near, False)
+        if not same:
+            part = members.field("part").to_numpy()
+            near &= part[:, None] != part[None, :]
+        if place and near.any():
+            keys = keys_of(signs, self.size, self.bits, self.tables)
+            a, b = np.nonzero(near)
+            near[a, b] = (keys[a, :place] != keys[b, :place]).all(axis=1)
+        return near
+
+    def candidates(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The members of each group that have a partner in it with few differing bits."""
+        for batch in batches:
+            for i in range(batch.num_rows):
+                number, place, same = (batch.column(k)[i].as_py() for k in range(3))
+                members = batch.column(3)[i].values
+                signs = self.signs(members)
+                turned = signs.astype(np.float32) * 2 - 1
+                near = turned @ turned.T >= self.code_bits - 2 * self.most_differing
+                some = np.flatnonzero(self.counted_here(near, members, signs, place, same).any(axis=1))
+                if len(some):
+                    columns = [members.field(c).take(pa.array(some)) for c in (*KEY, "part", "code")]
+                    heads = [pa.array([v] * len(some), t) for v, t in ((number, pa.int64()), (place, pa.int32()), (same, pa.bool_()))]
+                    yield pa.RecordBatch.from_arrays([*heads, *columns], ["meeting", "place", "same", *KEY, "part", "code"])
+
+    def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The number of links that each member of a group has in it, and a root that joins what is linked."""
+        for batch in batches:
+            for i in range(batch.num_rows):
+                place, same = batch.column(1)[i].as_py(), batch.column(2)[i].as_py()
+                members = batch.column(3)[i].values
+                ids, copies = (members.field(c).to_numpy() for c in ("first_id", "copies"))
+                rows = unit_rows(members.field("embedding").flatten().to_numpy().reshape(len(ids), -1))
+                near = self.counted_here(rows @ rows.T >= self.similarity, members, self.signs(members), place, same)
+                some = np.flatnonzero(near.any(axis=1))
+                if len(some):
+                    columns = [members.field(c).take(pa.array(some)) for c in (*KEY, "first_id")]
+                    numbers = [pa.array((near @ copies)[some].astype(np.int64)), pa.array(lowest_linked(ids, near)[some])]
+                    yield pa.RecordBatch.from_arrays([*columns, *numbers], [*KEY, "id", "links", "root"])
+
+
+def lowest_linked(ids: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """For each of ``ids`` the lowest one that it reaches by the links ``near``."""
     root, left = ids.copy(), near.any(axis=1)
     while left.any():
-        start = int(left.argmax())
         reached = np.zeros(len(ids), dtype=bool)
-        frontier = np.array([start])
+        frontier = np.array([int(left.argmax())])
         while len(frontier):
             reached[frontier] = True
             frontier = np.flatnonzero(near[frontier].any(axis=0) & ~reached)
         root[reached] = ids[reached].min()
         left &= ~reached
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids[linked_]), pa.array((near @ copies)[linked_].astype(np.int64)), pa.array(root[linked_])], ["id", "links", "root"]
-    )
+    return root
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
