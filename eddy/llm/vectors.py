@@ -152,7 +152,7 @@ def similar_in_length(rows: DataFrame, size: int, count: int, labels: int, simil
     rows = rows.withColumn("embedding", plain)
     rows = rows.withColumns({"one": F.xxhash64("label", "embedding"), "two": F.xxhash64(F.lit(1), "label", "embedding")})
     first = [F.first(c).alias(c) for c in ("label", "embedding")]
-    distinct = stored(rows.groupBy(*KEY).agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), *first), "vectors")
+    distinct = stored(rows.groupBy(*KEY).agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), *first).withColumn("row", F.monotonically_increasing_id()), "vectors")
     parts = 1 << 40
     share = int(SAMPLE * parts / count) + 1
     sample = distinct.where(F.pmod("one", F.lit(parts)) < share).select("embedding").toArrow()
@@ -169,24 +169,24 @@ def similar_in_length(rows: DataFrame, size: int, count: int, labels: int, simil
         keys = keys_of(signs, size, bits, tables).astype(np.int32)
         return pd.DataFrame({"code": [c.tobytes() for c in np.packbits(signs, axis=1)], "keys": list(keys)})
 
-    keyed = stored(distinct.select(*KEY, "label", coded("embedding").alias("coded")).select(*KEY, "label", "coded.*"), "vector-codes")
-    pairs = keyed.select(*KEY, "label", "code", F.posexplode("keys").alias("place", "key"))
+    keyed = stored(distinct.select("row", "label", coded("embedding").alias("coded")).select("row", "label", "coded.*"), "vector-codes")
+    pairs = keyed.select("row", "label", "code", F.posexplode("keys").alias("place", "key"))
     # Each large group falls into parts, and every two parts meet in a group of their own.
     sizes = pairs.groupBy("label", "place", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("parts > 1")
-    part = F.pmod("two", F.coalesce("parts", F.lit(1))).cast("int")
+    part = F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1))).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1), lambda other: F.struct(F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
     met = pairs.join(sizes, ["label", "place", "key"], "left").withColumn("part", part)
-    met = met.select("label", "place", "key", *KEY, "part", "code", F.inline(meets))
-    groups = met.groupBy("label", "place", "key", "low", "high").agg(F.collect_list(F.struct(*KEY, "part", "code")).alias("members"))
+    met = met.select("label", "place", "key", "row", "part", "code", F.inline(meets))
+    groups = met.groupBy("label", "place", "key", "low", "high").agg(F.collect_list(F.struct("row", "part", "code")).alias("members"))
     groups = groups.where(F.size("members") > 1).select(F.monotonically_increasing_id().alias("meeting"), "place", (F.col("low") == F.col("high")).alias("same"), "members")
-    near = stored(groups.mapInArrow(meeting.candidates, "meeting long, place int, same boolean, one long, two long, part int, code binary"), "vector-meetings")
+    near = stored(groups.mapInArrow(meeting.candidates, "meeting long, place int, same boolean, row long, part int, code binary"), "vector-meetings")
 
-    member = F.struct(*KEY, "part", "code", "first_id", "copies", "embedding")
-    groups = near.join(distinct, KEY).groupBy("meeting", "place", "same").agg(F.collect_list(member).alias("members"))
-    found = stored(groups.mapInArrow(meeting.links, "one long, two long, id long, links long, root long"), "vector-links")
-    links = found.groupBy(*KEY).agg(F.sum("links").alias("links"))
+    member = F.struct("row", "part", "code", "first_id", "copies", "embedding")
+    groups = near.join(distinct, "row").groupBy("meeting", "place", "same").agg(F.collect_list(member).alias("members"))
+    found = stored(groups.mapInArrow(meeting.links, "row long, id long, links long, root long"), "vector-links")
+    links = found.groupBy("row").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    groups = distinct.select(*KEY, "first_id", "copies").join(links, KEY, "left").join(roots, F.col("first_id") == F.col("node"), "left")
+    groups = distinct.select(*KEY, "row", "first_id", "copies").join(links, "row", "left").join(roots, F.col("first_id") == F.col("node"), "left")
     groups = groups.select(*KEY, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "first_id").alias("component_id"))
     return rows.select("vec_id", *KEY).join(groups, KEY).select("vec_id", "n_links", "component_id")
 
@@ -232,9 +232,9 @@ class Meeting:
                 near = turned @ turned.T >= self.code_bits - 2 * self.most_differing
                 some = np.flatnonzero(self.counted_here(near, members, signs, place, same).any(axis=1))
                 if len(some):
-                    columns = [members.field(c).take(pa.array(some)) for c in (*KEY, "part", "code")]
+                    columns = [members.field(c).take(pa.array(some)) for c in ("row", "part", "code")]
                     heads = [pa.array([v] * len(some), t) for v, t in ((number, pa.int64()), (place, pa.int32()), (same, pa.bool_()))]
-                    yield pa.RecordBatch.from_arrays([*heads, *columns], ["meeting", "place", "same", *KEY, "part", "code"])
+                    yield pa.RecordBatch.from_arrays([*heads, *columns], ["meeting", "place", "same", "row", "part", "code"])
 
     def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The number of links that each member of a group has in it, and a root that joins what is linked."""
@@ -247,9 +247,9 @@ class Meeting:
                 near = self.counted_here(rows @ rows.T >= self.similarity, members, self.signs(members), place, same)
                 some = np.flatnonzero(near.any(axis=1))
                 if len(some):
-                    columns = [members.field(c).take(pa.array(some)) for c in (*KEY, "first_id")]
+                    columns = [members.field(c).take(pa.array(some)) for c in ("row", "first_id")]
                     numbers = [pa.array((near @ copies)[some].astype(np.int64)), pa.array(lowest_linked(ids, near)[some])]
-                    yield pa.RecordBatch.from_arrays([*columns, *numbers], [*KEY, "id", "links", "root"])
+                    yield pa.RecordBatch.from_arrays([*columns, *numbers], ["row", "id", "links", "root"])
 
 
 def lowest_linked(ids: np.ndarray, near: np.ndarray) -> np.ndarray:
