@@ -114,3 +114,18 @@ def test_store_keeps_the_newest_row(spark, monkeypatch, tmp_path):
     got = store.stored_rows(spark, str(tmp_path), ["id", "at"], ["sent"]).collect()
     assert {repr(tuple(r)) for r in got} == {"('a', 1, 6, nan)", "(None, 1, 1, 4.0)", "('a', None, 1, None)"}
     assert len(got) == 3
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(80):
+        (tmp_path / f"in/day-{i}").mkdir(parents=True)
+        (tmp_path / f"in/day-{i}/log.txt").write_text("a line\n")
+    sc = spark.sparkContext
+    sc.setJobGroup("listing", "watch a folder")
+    try:
+        J.watch_text_files(spark, f"{tmp_path}/in")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= J.LISTING_TASKS
