@@ -429,12 +429,15 @@ def keyed_states(df: DataFrame, key, order, aggs: dict[str, RollingAgg], before:
 
     A plain GROUP BY: rows are combined map-side first, so a hot key costs one
     partial state per input partition rather than one task holding all its rows.
+    Spark may sort the rows to combine them, so they are sorted as they are and
+    their wider states made afterwards.
     """
     keys, order = _as_list(key), _as_list(order)
     comps = _state_columns(aggs, order)
-    merge = [_window_fn(c.kind, F.col(col)).alias(col) for col, c in comps]
-    states = df.select(*keys, *[c.lift.alias(col) for col, c in comps]).groupBy(*keys).agg(*merge)
-    return states if before is None else states.unionByName(before).groupBy(*keys).agg(*merge)
+    states = df.groupBy(*keys).agg(*[_window_fn(c.kind, c.lift).alias(col) for col, c in comps])
+    if before is None:
+        return states
+    return states.unionByName(before).groupBy(*keys).agg(*[_window_fn(c.kind, F.col(col)).alias(col) for col, c in comps])
 
 
 def keyed_totals(df: DataFrame, key, order, aggs: dict[str, RollingAgg]) -> DataFrame:
