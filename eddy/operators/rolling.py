@@ -42,7 +42,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_MAX_ROWS_PER_TASK = 1 << 22
+#: A window holds a whole block in memory, with the states of all its rows.
+DEFAULT_MAX_ROWS_PER_TASK = 1 << 18
 
 #: Sampled rows per block: blocks end at every 64th, so hardly any is twice as large as asked for.
 SAMPLED_PER_BLOCK = 64
@@ -317,19 +318,22 @@ def rolling(
     keys = _as_list(key)
     order = _as_list(order)
     comps = _state_columns(aggs, order)
-    blocked = in_blocks(df.select("*", *[c.lift.alias(col) for col, c in comps]), keys, order, max_rows_per_task)
+    blocked = in_blocks(df, keys, order, max_rows_per_task)
     block_keys = keys + ["__b"]
+    # States are several times as wide as rows, so they are added after the shuffle and the sort, block by block.
+    placed = blocked.repartition(*[F.col(k) for k in block_keys]).sortWithinPartitions(*[F.col(k).asc() for k in block_keys], *sort_columns(order))
+    lifted = placed.select("*", *[c.lift.alias(col) for col, c in comps])
 
     w = Window.partitionBy(*block_keys).orderBy(*sort_columns(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    windowed = blocked.select(
+    windowed = lifted.select(
         *df.columns, "__b", *[_window_fn(c.kind, F.col(col)).over(w).alias(f"__r{col}") for col, c in comps]
     )
 
     # Exclusive prefix totals per block: of the hot keys, or of all keys if they have states from before.
     totals = (blocked.where("__hot") if before is None else blocked).groupBy(*block_keys).agg(
-        *[_window_fn(c.kind, F.col(col)).alias(col) for col, c in comps]
+        *[_window_fn(c.kind, c.lift).alias(col) for col, c in comps]
     )
     if before is not None:
         totals = totals.unionByName(before.withColumn("__b", F.lit(-1)))

@@ -224,3 +224,14 @@ def test_latest_state_needs_no_sort(spark):
     assert "SortAggregate" not in fast._jdf.queryExecution().executedPlan().toString()
     slow = latest_state(df)
     assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
+def test_rows_are_sorted_before_states_are_added(spark):
+    """States are several times as wide as rows, so a sort of them would hold several times the memory."""
+    df = spark.range(100).selectExpr("id seq", "string(id % 3) id", "id timestamp", "id % 7 + 0.5D temperature")
+    aggs = {"first": R.First({"t": F.col("timestamp")}), "best": R.ArgBest("temperature", {"t": F.col("timestamp")})}
+    for result in (R.rolling(df, "id", "seq", aggs), R.keyed_totals(df, "id", "seq", aggs)):
+        plan = result._jdf.queryExecution().executedPlan().toString().splitlines()
+        sorts = [i for i, line in enumerate(plan) if " Sort [" in line]
+        below = [line for i in sorts for line in plan[i + 1 : i + 4] if "Aggregate" not in line]
+        assert sorts and not [line for line in below if " AS __s_" in line]
