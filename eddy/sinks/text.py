@@ -13,6 +13,10 @@ from eddy.functions.text import labelled
 from eddy.session import stored
 
 
+#: Labels whose files a task keeps open at once.
+OPEN_LABELS = 32
+
+
 def write_lines(df: DataFrame, line, path: str, label: str = "") -> str:
     """Write one text line per row: ``label> line``, or the line alone for an empty label.
 
@@ -27,9 +31,17 @@ def write_fanout(df: DataFrame, label_col: str, line_col: str, path: str) -> str
     """Write each row's line into ``path/<label_col>=<label>/``, all labels in one pass.
 
     ``df`` holds the rows of every output, tagged by ``label_col``; one
-    partitioned write scans it once, however many outputs there are.
+    partitioned write scans it once, however many outputs there are. A task keeps
+    the files of up to ``OPEN_LABELS`` labels open, so that it need not hold and
+    sort its lines by label.
     """
-    df.select(F.col(line_col).alias("value"), label_col).write.mode("errorifexists").partitionBy(label_col).text(path)
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    usual = conf.get(setting)
+    conf.set(setting, str(OPEN_LABELS))
+    try:
+        df.select(F.col(line_col).alias("value"), label_col).write.mode("errorifexists").partitionBy(label_col).text(path)
+    finally:
+        conf.set(setting, usual)
     return path
 
 

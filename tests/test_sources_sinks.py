@@ -1,5 +1,6 @@
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -86,3 +87,19 @@ def test_tables_from_memory(spark):
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("age", T.IntegerType())])
     rows = from_collection(spark, [("1", 20), ("1", None)], schema, name="class").collect()
     assert {r["pos"]: (r["id"], r["age"], r["collection"]) for r in rows} == {0: ("1", 20, "class"), 1: ("1", None, "class")}
+
+
+def test_fanout_does_not_sort_lines(spark, tmp_path):
+    df = spark.range(90).selectExpr("concat('label', id % 3) label", "string(id) line")
+    write_fanout(df, "label", "line", f"{tmp_path}/out")
+    store = spark._jsparkSession.sharedState().statusStore()
+    plans = []
+    for _ in range(50):  # plans are noted a little later than they run
+        runs = store.executionsList()
+        plans = [p for i in range(runs.size()) if f"{tmp_path}/out" in (p := runs.apply(i).physicalPlanDescription())]
+        if plans:
+            break
+        time.sleep(0.1)
+    assert plans and not any("Sort" in p for p in plans)
+    counts = {r["label"]: r["count"] for r in spark.read.text(f"{tmp_path}/out").groupBy("label").count().collect()}
+    assert counts == {"label0": 30, "label1": 30, "label2": 30}
